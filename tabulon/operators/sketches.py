@@ -1,0 +1,58 @@
+"""Bounded-memory frequency summaries (Misra-Gries) for heavy-hitter detection.
+
+Each task keeps at most ``counters`` counters over its slice of the data: counts are
+added batch by batch, and whenever more than ``counters`` items are held, the
+(counters+1)-th largest count is subtracted from all and non-positive ones dropped. A
+summary underestimates an item's count by at most n/(counters+1) for a slice of n items,
+so the sum of all task summaries underestimates by at most N/(counters+1) overall. The
+per-task summaries are merged with an ordinary grouped sum, which runs distributed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import work_root
+
+
+def _summarise(col: str, counters: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[col].dropna()
+            total += len(values)
+            if values.empty:
+                continue
+            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"item": list(summary.index) + [None],
+                            "count": list(summary.values.astype("int64")) + [0],
+                            "total": [0] * len(summary) + [total]})
+    return run
+
+
+def heavy_hitters(df: DataFrame, col: str, share: float, counters: int = 2000) -> DataFrame:
+    """Items whose frequency is at least ``share`` of all non-null values of ``col``.
+
+    Returns ``col, estimate``. Every item at or above the share is reported; a reported
+    item's estimate is at most N/(counters+1) below its true count, and items below
+    ``share - 1/(counters+1)`` of N are never reported.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    summaries = (df.select(F.col(col).cast("string").alias(col))
+                 .mapInPandas(_summarise(col, counters), "item string, count long, total long")
+                 .checkpoint(eager=True))
+    n = summaries.agg(F.sum("total").alias("n")).first().n or 0
+    threshold = share * n - n / (counters + 1)
+    estimates = (summaries.where(F.col("item").isNotNull())
+                 .groupBy("item").agg(F.sum("count").alias("estimate")))
+    return (estimates.where(F.col("estimate") >= F.lit(max(threshold, 1)))
+            .select(F.col("item").alias(col), "estimate"))
