@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental rating ingest and continuously maintained counts."""
