@@ -389,3 +389,18 @@ def release_year_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mean_expr(total, n):
     return F.try_divide(total.cast("double"), n)
+
+
+def approx_movie_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct raters per movie from mergeable HyperLogLog++ sketches."""
+    valid = valid_ratings(spark, data_dir)
+    return valid.groupBy("movie_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("est_users"))
+
+
+def approx_movie_median(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median rating per movie (one of its ratings) with rank error at most
+    1/accuracy, from mergeable quantile summaries."""
+    valid = valid_ratings(spark, data_dir)
+    return valid.groupBy("movie_id").agg(
+        F.percentile_approx("rating", 0.5, accuracy).cast("int").alias("median_rating"))

@@ -139,3 +139,35 @@ def test_title_merge_averages_ids_together(spark):
     titles = spark.createDataFrame([(10, "Same"), (11, "Same")], "movie_id int, movie_title string")
     got = R.yearly_title_average(ratings, titles).collect()
     assert [(r.year, r.movie_title, r.average_rating) for r in got] == [(2024, "Same", 3.0)]
+
+
+def _ratings_by_movie(spark, data_dir):
+    by_movie = {}
+    for r in R.valid_ratings(spark, data_dir).select("movie_id", "user_id", "rating").collect():
+        by_movie.setdefault(r.movie_id, []).append((r.user_id, r.rating))
+    return by_movie
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_approx_movie_users_within_bound(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    by_movie = _ratings_by_movie(spark, data_dir)
+    got = {r.movie_id: r.est_users for r in R.approx_movie_users(spark, data_dir).collect()}
+    assert set(got) == set(by_movie)
+    for movie, rows in by_movie.items():
+        exact = len({u for u, _ in rows})
+        assert abs(got[movie] - exact) <= (2 if exact < 40 else 0.05 * exact)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_approx_movie_median_rank_bound(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    by_movie = _ratings_by_movie(spark, data_dir)
+    got = {r.movie_id: r.median_rating for r in R.approx_movie_median(spark, data_dir).collect()}
+    assert set(got) == set(by_movie)
+    for movie, rows in by_movie.items():
+        values = [v for _, v in rows]
+        n, m = len(values), got[movie]
+        assert m in values
+        assert sum(v < m for v in values) <= 0.51 * n
+        assert sum(v <= m for v in values) >= 0.49 * n
