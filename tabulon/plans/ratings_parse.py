@@ -94,6 +94,17 @@ def load_ratings_text(spark, path: str, sep: str = "\t") -> DataFrame:
     return apply_ratings_schema(positional).orderBy(F.col("date").asc_nulls_first())
 
 
+def load_items(spark, path: str, sep: str = "|") -> DataFrame:
+    """Movie items from pipe-separated text without a header: ``movie_id INT,
+    movie_title STRING`` from the first two fields; the other fields are not parsed."""
+    from ..sources.text import scan_positions
+
+    fields = scan_positions(spark, path, sep, [0, 1])
+    return fields.select(
+        parse_whole_number(strip_blanks(F.col("_c0")), T.IntegerType()).alias("movie_id"),
+        F.col("_c1").alias("movie_title"))
+
+
 def strict_rating_rows(lines: DataFrame) -> DataFrame:
     """Typed ratings where any unconvertible field fails the job.
 
