@@ -10,14 +10,20 @@ per-task summaries are merged with an ordinary grouped sum, which runs distribut
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_root
 
+# Functions of this module run inside Python workers; ship them by value so the workers
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _summarise(col: str, counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
