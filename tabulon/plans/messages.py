@@ -200,3 +200,30 @@ def shared_ip_components(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = min_label_components(users, edges, "user", "address")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component", "inner").select("user", "component", "component_size")
+
+
+def user_cross_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user id found in either feed: valid ratings and distinct rated movies, next to
+    broker messages (with an integer user) and distinct normalised addresses.
+
+    Each side is reduced to one row per user before a full outer join on the shared id.
+    """
+    from .ratings import valid_ratings
+
+    rated = valid_ratings(spark, data_dir).groupBy(
+        F.col("user_id").cast("bigint").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.countDistinct("movie_id").alias("movies"))
+    msgs = parsed_messages(spark, data_dir, need_user=True, need_ips=False)
+    sent = msgs.groupBy(F.col("user").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    addresses = (address_rows(msgs.where(F.col("ips").isNotNull()))
+                 .groupBy(F.col("user").alias("user_id"))
+                 .agg(F.countDistinct("address").alias("addresses")))
+    activity = sent.join(addresses, "user_id", "left")
+    joined = rated.join(activity, "user_id", "full_outer")
+    return joined.select(
+        "user_id",
+        F.coalesce("ratings", F.lit(0)).alias("ratings"),
+        F.coalesce("movies", F.lit(0)).alias("movies"),
+        F.coalesce("messages", F.lit(0)).alias("messages"),
+        F.coalesce("addresses", F.lit(0)).alias("addresses"))

@@ -4,6 +4,8 @@ Each constant states, over views named after the stored tables, what the job of
 name returns. The test suite runs both and compares them; the Spark jobs do not use these.
 """
 
+from .ratings_sql import RATINGS_VALIDATE_SQL
+
 MESSAGES_DEDUP_SQL = "SELECT DISTINCT * FROM broker_messages"
 
 # Well-formed JSON text of a value, or NULL.
@@ -111,3 +113,17 @@ SELECT g.user, make_timestamp(min(g.ts) * 1000000) AS session_start,
 FROM g LEFT JOIN a ON g.user = a.user AND g.sid = a.sid
 GROUP BY g.user, g.sid, a.addresses
 """
+
+USER_CROSS_ACTIVITY_SQL = f"""
+WITH r AS (SELECT CAST(user_id AS BIGINT) AS user_id, count(*) AS ratings,
+                  count(DISTINCT movie_id) AS movies
+           FROM ({RATINGS_VALIDATE_SQL}) GROUP BY 1),
+m AS (SELECT user AS user_id, count(*) AS messages FROM ({_PARSED}) WHERE user IS NOT NULL
+      GROUP BY 1),
+a AS (SELECT user AS user_id, count(DISTINCT address) AS addresses FROM ({_WITH_USER})
+      GROUP BY 1)
+SELECT coalesce(r.user_id, m.user_id) AS user_id, coalesce(r.ratings, 0) AS ratings,
+       coalesce(r.movies, 0) AS movies, coalesce(m.messages, 0) AS messages,
+       coalesce(a.addresses, 0) AS addresses
+FROM r FULL OUTER JOIN (m LEFT JOIN a ON m.user_id = a.user_id) ON r.user_id = m.user_id
+"""

@@ -226,3 +226,24 @@ SELECT c.release_year, count(*) AS ratings, count(DISTINCT v.movie_id) AS movies
 FROM ({RATINGS_VALIDATE_SQL}) v JOIN c ON v.movie_id = c.movie_id
 GROUP BY 1
 """
+
+RATING_FEED_DELIVERY_REPORT_SQL = f"""
+WITH per_line AS (SELECT src_file, line_no, count(*) AS copies FROM rating_lines GROUP BY 1, 2),
+d AS (SELECT CAST(regexp_extract(src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE)
+               AS delivery_date,
+             sum(copies) AS delivered_lines, sum(copies) - count(*) AS redelivered_lines,
+             count(*) AS distinct_lines
+      FROM per_line GROUP BY 1),
+r AS (SELECT CAST(regexp_extract(src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE)
+               AS delivery_date,
+             count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+             count(*) FILTER (WHERE reason = 'empty') AS empty_lines,
+             count(*) FILTER (WHERE reason = 'field_count') AS field_count_lines,
+             count(*) FILTER (WHERE reason = 'not_integer') AS not_integer_lines,
+             count(*) FILTER (WHERE reason = 'out_of_range') AS out_of_range_lines
+      FROM ({CLASSIFIED_LINES_SQL}) GROUP BY 1)
+SELECT d.delivery_date, CAST(delivered_lines AS BIGINT) AS delivered_lines,
+       CAST(redelivered_lines AS BIGINT) AS redelivered_lines, distinct_lines, valid_lines,
+       empty_lines, field_count_lines, not_integer_lines, out_of_range_lines
+FROM d JOIN r ON d.delivery_date = r.delivery_date
+"""

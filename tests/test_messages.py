@@ -22,6 +22,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_user_cross_activity_matches_reference_sql(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    assert_same(M.user_cross_activity(spark, data_dir), duck(data_dir), S.USER_CROSS_ACTIVITY_SQL)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, data, job, sql):

@@ -34,6 +34,7 @@ CASES = [
     (R.ratings_time_split, S.RATINGS_TIME_SPLIT_SQL),
     (R.genre_year_rating, S.GENRE_YEAR_RATING_SQL),
     (R.release_year_rating, S.RELEASE_YEAR_RATING_SQL),
+    (R.rating_feed_delivery_report, S.RATING_FEED_DELIVERY_REPORT_SQL),
 ]
 
 
