@@ -131,7 +131,11 @@ REASONS = ["empty", "field_count", "not_integer", "out_of_range"]
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line with its typed fields and ``reason`` (null when valid)."""
-    distinct = distinct_lines(lines)
+    return classify_distinct_lines(distinct_lines(lines))
+
+
+def classify_distinct_lines(distinct: DataFrame) -> DataFrame:
+    """``classify_rating_lines`` for lines already unique per (src_file, line_no)."""
     body = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = split_fields(body)
     trimmed = [F.trim(field_at(fields, i + 1)) for i in range(4)]

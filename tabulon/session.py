@@ -79,7 +79,3 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the work root, for one run of one job."""
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
-
-def table_path(spark: SparkSession, name: str) -> str:
-    """The stable location of a published table, so reruns replace it in place."""
-    return f"{work_root(spark)}/tables/{name}"

@@ -1,12 +1,12 @@
 """Sources and sinks: stored tables, delimited text, literal rows, views and tables."""
 
-from .sinks import append_table, publish_table, publish_view, qualified
+from .sinks import publish_table, publish_view, qualified
 from .tables import read_table, table_location
 from .text import (inline_table, scan_csv_inferred, scan_csv_strings, scan_declared,
                    scan_headerless, scan_positions)
 
 __all__ = [
-    "append_table", "publish_table", "publish_view", "qualified", "read_table",
+    "publish_table", "publish_view", "qualified", "read_table",
     "table_location", "inline_table", "scan_csv_inferred", "scan_csv_strings",
     "scan_declared", "scan_headerless", "scan_positions",
 ]

@@ -1,15 +1,16 @@
 """Publishing results: session views and catalog tables.
 
-Tables are written in overwrite mode to a stable location under the shared work folder,
-so writing again replaces the contents instead of adding a second copy, and a new session
-that finds the folder from an earlier run reuses it rather than failing.
+Tables are external tables under the shared work folder. Every write goes in overwrite
+mode to a fresh version folder: the catalog entry is replaced, so the table holds exactly
+the new rows and writing twice leaves one copy, while earlier versions are left in place
+(readers of an older version are unaffected and nothing is deleted).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import table_path
+from ..session import fresh_path
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -28,21 +29,14 @@ def publish_table(df: DataFrame, name: str, path: str | None = None,
                   fmt: str = "parquet") -> DataFrame:
     """Create a catalog table from ``df`` or replace its contents; return the stored table.
 
-    The table is read back by its qualified name.
+    The table is read back by its qualified name. ``path`` overrides the fresh version
+    folder.
     """
     spark: SparkSession = df.sparkSession
-    location = path or table_path(spark, f"{database}.{name}")
+    location = path or fresh_path(spark, f"tables/{database}.{name}")
     writer = df.write.mode("overwrite").format(fmt).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(name, database))
     return spark.table(qualified(name, database))
 
-
-def append_table(df: DataFrame, name: str, path: str | None = None,
-                 database: str = "default", fmt: str = "parquet") -> None:
-    """Append ``df`` to a catalog table, creating it on first use."""
-    spark: SparkSession = df.sparkSession
-    location = path or table_path(spark, f"{database}.{name}")
-    df.write.mode("append").format(fmt).option("path", location).saveAsTable(
-        qualified(name, database))

@@ -1,18 +1,30 @@
-"""Shared pieces of the streaming jobs: sources, idempotent sinks and run control.
+"""Shared pieces of the streaming jobs: sources, exactly-once sinks and run control.
 
-Sinks are written with ``foreachBatch``. A micro-batch that is retried after a failure
-gets the same batch id, so each batch writes into its own ``batch=<id>`` folder in
-overwrite mode: a retry replaces its own earlier attempt, and restarts never duplicate
-rows. Result tables maintained in complete mode are simply overwritten each batch.
+Two sink shapes are used, and neither deletes or rewrites earlier output:
+
+* **append outputs** use Spark's Parquet file sink. Its metadata log records which files
+  each micro-batch committed, so a retried batch never shows twice to readers.
+* **maintained aggregates** run in update mode. Each micro-batch appends its changed
+  rows, tagged with the batch id, and the current result is the newest row per key. A
+  retried batch appends identical rows under the same batch id, so the newest-row rule
+  still yields one row per key.
+
+Progress and operator state live in the checkpoint folder, so a restarted job resumes
+where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+BATCH_COLUMN = "_batch_id"
+
 
 def table_stream(spark: SparkSession, directory: str, pattern: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
@@ -24,22 +36,6 @@ def table_stream(spark: SparkSession, directory: str, pattern: str, schema: T.St
     return reader.parquet(directory)
 
 
-def append_batches(path: str):
-    """A ``foreachBatch`` function appending each batch under ``path/batch=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
-
-
-def overwrite_result(path: str, finish=None):
-    """A ``foreachBatch`` function replacing the result at ``path`` with each batch
-    (for complete-mode aggregations); ``finish`` may derive final columns first."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
-    return write
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` run to finish, raising its error if it failed."""
     query.awaitTermination()
@@ -47,9 +43,43 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All appended batches under ``path``, without the batch column (empty when no
-    batch has written anything yet)."""
+def append_files(stream: DataFrame, path: str, checkpoint: str,
+                 partition_by: Sequence[str] = ()) -> None:
+    """Append the stream's rows to Parquet files at ``path`` (exactly once), processing
+    everything available and then stopping."""
+    writer = (stream.writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    run_available(writer.start())
+
+
+def maintain_aggregate(aggregated: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep the changed rows of a streaming aggregation at ``path``, tagged by batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
+            .write.mode("append").parquet(path)
+
+    query = (aggregated.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_available(query)
+
+
+def current_aggregate(spark: SparkSession, path: str, keys: Sequence[str],
+                      schema: T.StructType) -> DataFrame:
+    """The newest row per key of a maintained aggregation (empty before any batch)."""
+    stored = read_files(spark, path, T.StructType(
+        list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]))
+    values = [c for c in schema.names if c not in keys]
+    newest = F.max_by(F.struct(*values), BATCH_COLUMN)
+    return (stored.groupBy(*keys).agg(newest.alias("_v"))
+            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+            .select(*schema.names))
+
+
+def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written under ``path`` (empty when nothing has been written yet)."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.time import year_of
+from ..functions.time import epoch_to_date, epoch_to_timestamp, year_of
 from ..plans import ratings_parse as rp
 from ..session import fresh_path
 from ..sources.tables import MOVIE_CATALOG, RATING_LINES_SCHEMA, read_table
-from .common import (append_batches, overwrite_result, read_batches, run_available,
+from .common import (append_files, current_aggregate, maintain_aggregate, read_files,
                      table_stream)
 
 VALID_SCHEMA = T.StructType([
@@ -33,55 +33,58 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
 ])
 
+# Stored form of an ingested line: valid rows and rejected lines share one output,
+# partitioned by outcome.
+INGESTED_SCHEMA = T.StructType(
+    [f for f in VALID_SCHEMA.fields]
+    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("outcome", T.StringType())])
+
 
 @dataclass(frozen=True)
 class IngestLocations:
-    """Where an incremental ingest keeps its checkpoint and its two output tables."""
+    """Where an incremental ingest keeps its checkpoint and its output."""
     checkpoint: str
-    ratings: str
-    quarantine: str
+    output: str
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "IngestLocations":
         root = fresh_path(spark, "rating-ingest")
-        return cls(f"{root}/checkpoint", f"{root}/ratings", f"{root}/quarantine")
-
-
-def _split_batch(locations: IngestLocations):
-    valid = append_batches(locations.ratings)
-    rejected = append_batches(locations.quarantine)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = rp.classify_rating_lines(batch).persist()
-        valid(rp.valid_ratings_from(classified), batch_id)
-        rejected(rp.quarantined_from(classified), batch_id)
-        classified.unpersist()
-    return write
+        return cls(f"{root}/checkpoint", f"{root}/lines")
 
 
 def ingest_rating_files(spark: SparkSession, source_dir: str, locations: IngestLocations,
                         pattern: str = "*.parquet", files_per_batch: int | None = None) -> None:
     """Process every rating file not yet processed, then stop.
 
-    Each new distinct line is validated; valid rows are appended to the ratings output and
-    rejected lines, with their reason, to the quarantine output. Run it again (after a
-    stop, a crash or new deliveries) with the same ``locations`` to continue.
+    Each new distinct line is validated and appended once: valid rows under
+    ``outcome=valid``, rejected lines with their reason under ``outcome=rejected``. Run it
+    again (after a stop, a crash or new deliveries) with the same ``locations``.
     """
     lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
-    unseen = lines.dropDuplicates(rp.LINE_KEYS)
-    query = (unseen.writeStream.foreachBatch(_split_batch(locations))
-             .option("checkpointLocation", locations.checkpoint)
-             .trigger(availableNow=True).start())
-    run_available(query)
+    classified = rp.classify_distinct_lines(lines.dropDuplicates(rp.LINE_KEYS))
+    ingested = classified.select(
+        "src_file", "line_no",
+        F.when(F.col("reason").isNull(), F.col("user_id")).alias("user_id"),
+        F.when(F.col("reason").isNull(), F.col("movie_id")).alias("movie_id"),
+        F.when(F.col("reason").isNull(), F.col("rating")).alias("rating"),
+        F.when(F.col("reason").isNull(), epoch_to_timestamp(F.col("_epoch"))).alias("rated_at"),
+        F.when(F.col("reason").isNull(), epoch_to_date(F.col("_epoch"))).alias("date"),
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+        .alias("outcome"))
+    append_files(ingested, locations.output, locations.checkpoint, partition_by=["outcome"])
 
 
 def ingested_ratings(spark: SparkSession, locations: IngestLocations) -> DataFrame:
-    return read_batches(spark, locations.ratings, VALID_SCHEMA).select(*VALID_SCHEMA.names)
+    stored = read_files(spark, locations.output, INGESTED_SCHEMA)
+    return stored.where(F.col("outcome") == "valid").select(*VALID_SCHEMA.names)
 
 
 def ingested_quarantine(spark: SparkSession, locations: IngestLocations) -> DataFrame:
-    return read_batches(spark, locations.quarantine, QUARANTINE_SCHEMA).select(
-        *QUARANTINE_SCHEMA.names)
+    stored = read_files(spark, locations.output, INGESTED_SCHEMA)
+    return stored.where(F.col("outcome") == "rejected").select(*QUARANTINE_SCHEMA.names)
 
 
 def ratings_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,32 +95,36 @@ def ratings_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_ratings(spark, locations)
 
 
-def _finish_yearly(batch: DataFrame) -> DataFrame:
-    return batch.select("year", "movie_title",
-                        F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
-                        .alias("average_rating"))
+YEARLY_SUMS_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()), T.StructField("movie_title", T.StringType()),
+    T.StructField("_n", T.LongType()), T.StructField("_sum", T.LongType()),
+])
 
 
 def maintain_yearly_title_rating(spark: SparkSession, source_dir: str, titles: DataFrame,
                                  result_path: str, checkpoint: str,
                                  pattern: str = "*.parquet",
                                  files_per_batch: int | None = None) -> None:
-    """Keep ``result_path`` equal to the yearly title averages of all lines seen so far.
+    """Keep the yearly title sums of all lines seen so far at ``result_path``.
 
     Lines are de-duplicated in state, typed leniently, joined to the static title table
-    and summed per (year, title); after every batch the full result is rewritten.
+    and summed per (year, title); each batch appends the groups it changed.
     """
     lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
     unseen = lines.dropDuplicates(rp.LINE_KEYS).where(F.col("line") != F.lit(""))
     typed = rp.apply_ratings_schema(unseen.select(*rp.positional_fields(F.col("line"))))
     joined = typed.join(titles, "movie_id", "inner")
     sums = joined.groupBy(year_of("date").alias("year"), "movie_title").agg(
-        F.count("rating").alias("_n"), F.sum("rating").alias("_sum"))
-    query = (sums.writeStream.outputMode("complete")
-             .foreachBatch(overwrite_result(result_path, _finish_yearly))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_available(query)
+        F.count("rating").alias("_n"), F.sum("rating").cast("long").alias("_sum"))
+    maintain_aggregate(sums, result_path, checkpoint)
+
+
+def current_yearly_title_rating(spark: SparkSession, result_path: str) -> DataFrame:
+    """``year, movie_title, average_rating`` as maintained at ``result_path``."""
+    sums = current_aggregate(spark, result_path, ["year", "movie_title"], YEARLY_SUMS_SCHEMA)
+    return sums.select("year", "movie_title",
+                       F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
+                       .alias("average_rating"))
 
 
 def ratings_stream_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +133,4 @@ def ratings_stream_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = rp.current_titles(read_table(spark, data_dir, MOVIE_CATALOG))
     maintain_yearly_title_rating(spark, data_dir, titles, f"{root}/result",
                                  f"{root}/checkpoint", pattern="rating_lines.parquet")
-    return spark.read.parquet(f"{root}/result")
+    return current_yearly_title_rating(spark, f"{root}/result")

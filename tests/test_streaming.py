@@ -70,7 +70,7 @@ def test_stream_yearly_equals_batch_after_restart(spark, odd):
                                         f"{root}/checkpoint", files_per_batch=1)
     os.link(files[1], os.path.join(staged, "lines_1_again.parquet"))
     SR.maintain_yearly_title_rating(spark, staged, titles, f"{root}/result", f"{root}/checkpoint")
-    got = spark.read.parquet(f"{root}/result")
+    got = SR.current_yearly_title_rating(spark, f"{root}/result")
     lines = spark.read.parquet(f"{odd}/rating_lines.parquet")
     expected = R.yearly_title_average(rp.parse_rating_lines(lines), titles)
     assert _sorted(got) == _sorted(expected)
@@ -107,7 +107,7 @@ def test_ip_counts_stream_counts_each_record_once(spark, odd, hourly):
                               hourly=hourly)
     os.link(files[2], os.path.join(staged, "msgs_2_again.parquet"))
     SM.maintain_ip_counts(spark, staged, f"{root}/result", f"{root}/checkpoint", hourly=hourly)
-    got = spark.read.parquet(f"{root}/result")
+    got = SM.current_ip_counts(spark, f"{root}/result", hourly=hourly)
     assert _sorted(got) == _sorted(_batch_counts(spark, odd, hourly))
 
 
