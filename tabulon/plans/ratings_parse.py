@@ -9,9 +9,10 @@ be delivered twice. Two typings are offered:
 * a *validated* load (``validate_rating_lines``): a line is either fully valid or goes to
   quarantine with the first rule it breaks.
 
-Both read a line once per (src_file, line_no), so re-delivered files add nothing. That
-de-duplication is one hash aggregation on the two keys, whose partial aggregation already
-removes copies that land in the same input split.
+Both read a line once per (src_file, line_no), so re-delivered files add nothing. Copies
+of a line are identical rows, so the de-duplication is a hash aggregation keyed on all
+three columns (no aggregate buffer, so it stays hash-based), and its partial aggregation
+already removes copies that land in the same input split.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ LINE_KEYS = ["src_file", "line_no"]
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per delivered line (src_file, line_no); re-delivered copies are identical."""
-    return lines.dropDuplicates(LINE_KEYS)
+    return lines.select(*LINE_KEYS, "line").distinct()
 
 
 def positional_fields(line: Column, sep: str = "\t") -> list[Column]:
@@ -59,6 +60,18 @@ def positional_fields(line: Column, sep: str = "\t") -> list[Column]:
             for i, f in enumerate(RATINGS_FILE_SCHEMA.fields)]
 
 
+def split_positional(df: DataFrame, line: str = "line", sep: str = "\t",
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the first four blank-stripped fields ``_c0.._c3``.
+
+    The line is split once, in its own projection, and the fields are taken from that
+    array; the planner keeps the projections apart rather than repeat the split.
+    """
+    split = df.select(*keep, split_fields(F.col(line), sep).alias("_fields"))
+    return split.select(*keep, *[strip_blanks(field_at(F.col("_fields"), i + 1)).alias(f.name)
+                                 for i, f in enumerate(RATINGS_FILE_SCHEMA.fields)])
+
+
 def apply_ratings_schema(positional: DataFrame) -> DataFrame:
     """Type positional text fields by the declared ratings schema (lenient)."""
     return positional.select(
@@ -75,7 +88,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     Empty lines give no row; missing fields are null, fields beyond the fourth ignored.
     """
     nonempty = distinct_lines(lines).where(F.col("line") != F.lit(""))
-    return apply_ratings_schema(nonempty.select(*positional_fields(F.col("line"))))
+    return apply_ratings_schema(split_positional(nonempty))
 
 
 def load_ratings(lines: DataFrame) -> DataFrame:
@@ -112,7 +125,7 @@ def strict_rating_rows(lines: DataFrame) -> DataFrame:
     ``CAST_INVALID_INPUT`` (or an overflow error) on the first bad value.
     """
     nonempty = distinct_lines(lines).where(F.col("line") != F.lit(""))
-    fields = nonempty.select(*positional_fields(F.col("line")))
+    fields = split_positional(nonempty)
     # A missing field has no text to convert; ANSI cast of NULL would pass silently.
     checked = [F.when(F.col(f"_c{i}").isNull(),
                       F.raise_error(F.lit(f"rating line has no field {i + 1}")))
@@ -135,45 +148,65 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_distinct_lines(distinct: DataFrame) -> DataFrame:
-    """``classify_rating_lines`` for lines already unique per (src_file, line_no)."""
-    body = F.regexp_replace(F.col("line"), r"\r\z", "")
-    fields = split_fields(body)
-    trimmed = [F.trim(field_at(fields, i + 1)) for i in range(4)]
-    all_digits = is_digits(trimmed[0])
-    for t in trimmed[1:]:
-        all_digits = all_digits & is_digits(t)
-    user = trimmed[0].try_cast("bigint")
-    movie = trimmed[1].try_cast("bigint")
-    rating = trimmed[2].try_cast("bigint")
-    epoch = trimmed[3].try_cast("decimal(38,0)")
-    in_range = (user.between(1, MAX_ID) & movie.between(1, MAX_ID) & rating.between(1, 5)
-                & (epoch <= F.lit(MAX_EPOCH_SECONDS)))
-    reason = (F.when(body == F.lit(""), F.lit("empty"))
-              .when(F.size(fields) != 4, F.lit("field_count"))
-              .when(~all_digits, F.lit("not_integer"))
+    """``classify_rating_lines`` for lines already unique per (src_file, line_no).
+
+    Built as a chain of projections (body, fields, trimmed values, checks) so each line is
+    split and each field trimmed and converted once.
+    """
+    keys = ["src_file", "line_no", "line"]
+    body = distinct.select(*keys, F.regexp_replace(F.col("line"), r"\r\z", "").alias("_body"))
+    split = body.select(*keys, "_body", split_fields(F.col("_body")).alias("_fields"))
+    trimmed = split.select(
+        *keys, "_body", F.size("_fields").alias("_n"),
+        *[F.trim(field_at(F.col("_fields"), i + 1)).alias(f"_t{i}") for i in range(4)])
+    converted = trimmed.select(
+        *keys, "_body", "_n",
+        (is_digits(F.col("_t0")) & is_digits(F.col("_t1")) & is_digits(F.col("_t2"))
+         & is_digits(F.col("_t3"))).alias("_digits"),
+        F.col("_t0").try_cast("bigint").alias("_user"),
+        F.col("_t1").try_cast("bigint").alias("_movie"),
+        F.col("_t2").try_cast("bigint").alias("_rating"),
+        F.col("_t3").try_cast("decimal(38,0)").alias("_epoch_dec"),
+        F.col("_t3").try_cast("bigint").alias("_epoch"))
+    in_range = (F.col("_user").between(1, MAX_ID) & F.col("_movie").between(1, MAX_ID)
+                & F.col("_rating").between(1, 5)
+                & (F.col("_epoch_dec") <= F.lit(MAX_EPOCH_SECONDS)))
+    reason = (F.when(F.col("_body") == F.lit(""), F.lit("empty"))
+              .when(F.col("_n") != 4, F.lit("field_count"))
+              .when(~F.col("_digits"), F.lit("not_integer"))
               .when(~F.coalesce(in_range, F.lit(False)), F.lit("out_of_range")))
-    epoch_long = trimmed[3].try_cast("bigint")
-    return distinct.select(
-        "src_file", "line_no", "line",
-        reason.alias("reason"),
-        user.try_cast("int").alias("user_id"),
-        movie.try_cast("int").alias("movie_id"),
-        rating.try_cast("int").alias("rating"),
-        epoch_long.alias("_epoch"),
-    )
+    return converted.select(
+        *keys, reason.alias("reason"),
+        F.col("_user").try_cast("int").alias("user_id"),
+        F.col("_movie").try_cast("int").alias("movie_id"),
+        F.col("_rating").try_cast("int").alias("rating"),
+        "_epoch")
+
+
+def _rows_where(condition: Column, row: Column) -> Column:
+    """Zero or one generated rows: ``row`` when ``condition`` holds.
+
+    Selecting rows through a generator, rather than a filter over the classification,
+    keeps the classification's expressions from being copied into a pushed-down
+    filter, so each line is split and checked once. The outer form emits one null row
+    when nothing is selected, which the caller drops by a column that is never null.
+    """
+    return F.inline_outer(F.when(condition, F.array(row)))
 
 
 def valid_ratings_from(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
+    row = F.struct(
         "src_file", "line_no", "user_id", "movie_id", "rating",
         epoch_to_timestamp(F.col("_epoch")).alias("rated_at"),
-        epoch_to_date(F.col("_epoch")).alias("date"),
-    )
+        epoch_to_date(F.col("_epoch")).alias("date"))
+    return (classified.select(_rows_where(F.col("reason").isNull(), row))
+            .where(F.col("src_file").isNotNull()))
 
 
 def quarantined_from(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(
-        "src_file", "line_no", "line", "reason")
+    row = F.struct("src_file", "line_no", "line", "reason")
+    return (classified.select(_rows_where(F.col("reason").isNotNull(), row))
+            .where(F.col("src_file").isNotNull()))
 
 
 def validate_rating_lines(lines: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def maintain_yearly_title_rating(spark: SparkSession, source_dir: str, titles: D
     """
     lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
     unseen = lines.dropDuplicates(rp.LINE_KEYS).where(F.col("line") != F.lit(""))
-    typed = rp.apply_ratings_schema(unseen.select(*rp.positional_fields(F.col("line"))))
+    typed = rp.apply_ratings_schema(rp.split_positional(unseen))
     joined = typed.join(titles, "movie_id", "inner")
     sums = joined.groupBy(year_of("date").alias("year"), "movie_title").agg(
         F.count("rating").alias("_n"), F.sum("rating").cast("long").alias("_sum"))
