@@ -42,8 +42,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_records(messages: DataFrame) -> DataFrame:
-    """One row per (topic, topic_partition, msg_offset); copies are identical."""
-    return messages.dropDuplicates(RECORD_KEYS)
+    """One row per (topic, topic_partition, msg_offset).
+
+    Re-delivered copies are identical rows, so a plain ``distinct`` keeps one of each: a
+    hash aggregation keyed on the columns, with no aggregate buffer to force a sort.
+    """
+    return messages.distinct()
 
 
 def messages_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def parsed_messages(spark: SparkSession, data_dir: str, need_user: bool = True,
                     need_ts: bool = False, need_ips: bool = True) -> DataFrame:
     """De-duplicated records parsed to ``record, user, ts, ips`` and filtered to the
     messages that count under the given rules."""
-    parsed = dedup_records(_messages(spark, data_dir)).select(
+    parsed = dedup_records(_messages(spark, data_dir).select(*RECORD_KEYS, "value")).select(
         F.struct(*RECORD_KEYS).alias("record"),
         F.from_json("value", MESSAGE_SCHEMA).alias("m"))
     out = parsed.select("record", F.col("m.user").alias("user"), F.col("m.ts").alias("ts"),
