@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog maintenance jobs.
+"""Expected results in SQL (DuckDB dialect) for the catalog maintenance jobs.
 
 Each constant states, over views named after the stored tables, what the job of the same
 name returns. The test suite runs both and compares them; the Spark jobs do not use these.

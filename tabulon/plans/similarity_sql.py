@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the movie similarity job.
+"""Expected results in SQL (DuckDB dialect) for the movie similarity job.
 
 States, over views named after the stored tables, what the job returns; the test suite
 compares the two. The Spark job does not use it.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs.
+"""Expected results in SQL (DuckDB dialect) for the final results of the streaming jobs.
 
 After all input is processed, each streaming job must hold exactly what the batch
 statement states, however the input was split into batches and however often the job

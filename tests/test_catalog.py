@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tabulon.plans import catalog as C
 from tabulon.plans import catalog_sql as S
 
-from .oracle import assert_same, duck, rows_of_spark
+from .compare import assert_same, duck, rows_of_spark
 
 CASES = [
     (C.catalog_upsert, S.CATALOG_UPSERT_SQL),
@@ -14,7 +14,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, data, job, sql):
+def test_matches_expected_sql(spark, request, data, job, sql):
     data_dir = request.getfixturevalue(data)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 

@@ -7,7 +7,7 @@ from tabulon.operators.messages import json_element_counts
 from tabulon.plans import messages as M
 from tabulon.plans import messages_sql as S
 
-from .oracle import assert_same, duck
+from .compare import assert_same, duck
 
 CASES = [
     (M.messages_dedup, S.MESSAGES_DEDUP_SQL),
@@ -23,14 +23,14 @@ CASES = [
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_user_cross_activity_matches_reference_sql(spark, request, data):
+def test_user_cross_activity_matches_expected_sql(spark, request, data):
     data_dir = request.getfixturevalue(data)
     assert_same(M.user_cross_activity(spark, data_dir), duck(data_dir), S.USER_CROSS_ACTIVITY_SQL)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, data, job, sql):
+def test_matches_expected_sql(spark, request, data, job, sql):
     data_dir = request.getfixturevalue(data)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 

@@ -5,7 +5,7 @@ from tabulon.operators import profile
 from tabulon.plans import plots as P
 from tabulon.plans import plots_sql as S
 
-from .oracle import assert_same, duck
+from .compare import assert_same, duck
 
 CASES = [
     (P.plots_ingest, S.PLOTS_INGEST_SQL),
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, data, job, sql):
+def test_matches_expected_sql(spark, request, data, job, sql):
     data_dir = request.getfixturevalue(data)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 

@@ -7,7 +7,7 @@ from tabulon.plans import ratings as R
 from tabulon.plans import ratings_parse as rp
 from tabulon.plans import ratings_sql as S
 
-from .oracle import assert_same, duck
+from .compare import assert_same, duck
 
 CASES = [
     (R.ratings_load, S.RATINGS_LOAD_SQL),
@@ -40,7 +40,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, data, job, sql):
+def test_matches_expected_sql(spark, request, data, job, sql):
     data_dir = request.getfixturevalue(data)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 

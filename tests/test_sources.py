@@ -13,7 +13,7 @@ from tabulon.plans import plots as P
 from tabulon.plans import ratings as R
 from tabulon.plans import ratings_parse as rp
 
-from .oracle import rows_of_spark
+from .compare import rows_of_spark
 
 
 def _sorted(df):

@@ -12,7 +12,7 @@ from tabulon.plans import ratings_parse as rp
 from tabulon.streaming import messages as SM
 from tabulon.streaming import ratings as SR
 
-from .oracle import rows_of_spark
+from .compare import rows_of_spark
 
 
 def _split(table_path, key, parts, out_dir, prefix):
@@ -133,8 +133,8 @@ STREAM_CASES = [
 
 
 @pytest.mark.parametrize("job,sql_name", STREAM_CASES, ids=[c[1] for c in STREAM_CASES])
-def test_stream_results_match_reference_sql(spark, sf001, job, sql_name):
+def test_stream_results_match_expected_sql(spark, sf001, job, sql_name):
     from tabulon.streaming import streaming_sql
 
-    from .oracle import assert_same, duck
+    from .compare import assert_same, duck
     assert_same(job(spark, sf001), duck(sf001), getattr(streaming_sql, sql_name))
