@@ -148,7 +148,7 @@ def ratings_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rp.strict_rating_rows(_lines(spark, data_dir))
     target = fresh_path(spark, "strict-ratings")
     rows.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).orderBy(F.col("date").asc_nulls_first())
+    return rp.by_date_then_values(spark.read.parquet(target))
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

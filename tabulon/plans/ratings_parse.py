@@ -53,13 +53,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEYS, "line").distinct()
 
 
-def positional_fields(line: Column, sep: str = "\t") -> list[Column]:
-    """The first four fields of a line, with surrounding spaces, tabs and CRs removed."""
-    fields = split_fields(line, sep)
-    return [strip_blanks(field_at(fields, i + 1)).alias(f.name)
-            for i, f in enumerate(RATINGS_FILE_SCHEMA.fields)]
-
-
 def split_positional(df: DataFrame, line: str = "line", sep: str = "\t",
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus the first four blank-stripped fields ``_c0.._c3``.
@@ -72,9 +65,11 @@ def split_positional(df: DataFrame, line: str = "line", sep: str = "\t",
                                  for i, f in enumerate(RATINGS_FILE_SCHEMA.fields)])
 
 
-def apply_ratings_schema(positional: DataFrame) -> DataFrame:
-    """Type positional text fields by the declared ratings schema (lenient)."""
+def apply_ratings_schema(positional: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type positional text fields by the declared ratings schema (lenient), carrying the
+    ``keep`` columns along in front."""
     return positional.select(
+        *keep,
         parse_whole_number(F.col("_c0"), T.IntegerType()).alias("user_id"),
         parse_whole_number(F.col("_c1"), T.IntegerType()).alias("movie_id"),
         parse_whole_number(F.col("_c2"), T.IntegerType()).alias("rating"),
@@ -82,18 +77,32 @@ def apply_ratings_schema(positional: DataFrame) -> DataFrame:
     )
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lenient typing of rating lines: ``user_id, movie_id, rating, date``, unsorted.
 
     Empty lines give no row; missing fields are null, fields beyond the fourth ignored.
+    ``keep`` names line columns (src_file, line_no) to carry along in front.
     """
     nonempty = distinct_lines(lines).where(F.col("line") != F.lit(""))
-    return apply_ratings_schema(split_positional(nonempty))
+    return apply_ratings_schema(split_positional(nonempty, keep=keep), keep)
+
+
+def by_date(ratings: DataFrame) -> DataFrame:
+    """Ratings ordered by date, nulls first.
+
+    Rows of one date may come in any order, so a hash of the line identity is added as a
+    hidden second sort key: it lets the range partitioner split a date that holds a large
+    share of the feed over many tasks instead of one.
+    """
+    spread = F.xxhash64("src_file", "line_no")
+    return (ratings.withColumn("_spread", spread)
+            .orderBy(F.col("date").asc_nulls_first(), F.col("_spread"))
+            .drop("_spread", "src_file", "line_no"))
 
 
 def load_ratings(lines: DataFrame) -> DataFrame:
     """Typed ratings ordered by date, nulls first."""
-    return parse_rating_lines(lines).orderBy(F.col("date").asc_nulls_first())
+    return by_date(parse_rating_lines(lines, keep=("src_file", "line_no")))
 
 
 def load_ratings_text(spark, path: str, sep: str = "\t") -> DataFrame:
@@ -104,7 +113,14 @@ def load_ratings_text(spark, path: str, sep: str = "\t") -> DataFrame:
         ignoreTrailingWhiteSpace=True)
     positional = raw.select(*[strip_blanks(F.col(f.name)).alias(f.name)
                               for f in RATINGS_FILE_SCHEMA.fields])
-    return apply_ratings_schema(positional).orderBy(F.col("date").asc_nulls_first())
+    return by_date_then_values(apply_ratings_schema(positional))
+
+
+def by_date_then_values(ratings: DataFrame) -> DataFrame:
+    """Ratings ordered by date (nulls first); the other columns only break ties, which
+    lets the range partitioner split a heavy date over many tasks."""
+    return ratings.orderBy(*[F.col(c).asc_nulls_first()
+                             for c in ("date", "user_id", "movie_id", "rating")])
 
 
 def load_items(spark, path: str, sep: str = "|") -> DataFrame:
