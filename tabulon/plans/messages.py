@@ -231,3 +231,27 @@ def user_cross_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("movies", F.lit(0)).alias("movies"),
         F.coalesce("messages", F.lit(0)).alias("messages"),
         F.coalesce("addresses", F.lit(0)).alias("addresses"))
+
+
+def broker_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records as read, distinct records, re-delivered copies,
+    corrupt values, the offset range with the number of offsets missing inside it, and
+    the first and last broker time, for monitoring the topic's delivery.
+
+    Copies are counted per (partition, offset) first, so each partition's figures come
+    from one row per offset.
+    """
+    per_offset = _messages(spark, data_dir).groupBy(*RECORD_KEYS).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max(is_corrupt_json_object("value").cast("int")).alias("_corrupt"),
+        F.min("broker_ts").alias("_first_ts"), F.max("broker_ts").alias("_last_ts"))
+    return per_offset.groupBy("topic", "topic_partition").agg(
+        F.sum("_copies").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("redelivered"),
+        F.sum("_corrupt").cast("bigint").alias("corrupt"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        (F.max("msg_offset") - F.min("msg_offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"),
+        F.min("_first_ts").alias("first_broker_ts"),
+        F.max("_last_ts").alias("last_broker_ts"))

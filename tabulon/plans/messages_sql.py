@@ -127,3 +127,18 @@ SELECT coalesce(r.user_id, m.user_id) AS user_id, coalesce(r.ratings, 0) AS rati
        coalesce(a.addresses, 0) AS addresses
 FROM r FULL OUTER JOIN (m LEFT JOIN a ON m.user_id = a.user_id) ON r.user_id = m.user_id
 """
+
+BROKER_PARTITION_REPORT_SQL = f"""
+WITH o AS (SELECT topic, topic_partition, msg_offset, count(*) AS copies,
+                  max(CASE WHEN coalesce(json_type({_VALID}) = 'OBJECT', false) THEN 0 ELSE 1 END)
+                    AS corrupt,
+                  min(broker_ts) AS first_ts, max(broker_ts) AS last_ts
+           FROM broker_messages GROUP BY 1, 2, 3)
+SELECT topic, topic_partition, CAST(sum(copies) AS BIGINT) AS records,
+       count(*) AS distinct_records, CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
+       CAST(sum(corrupt) AS BIGINT) AS corrupt, min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
+       min(first_ts) AS first_broker_ts, max(last_ts) AS last_broker_ts
+FROM o GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (M.ip_subnet_counts, S.IP_SUBNET_COUNTS_SQL),
     (M.top_ips, S.TOP_IPS_SQL),
     (M.user_sessions, S.USER_SESSIONS_SQL),
+    (M.broker_partition_report, S.BROKER_PARTITION_REPORT_SQL),
 ]
 
 
