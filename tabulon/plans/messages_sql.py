@@ -65,8 +65,8 @@ FROM ({_WITH_USER}) GROUP BY 1
 """
 
 IP_FIRST_LAST_SQL = f"""
-SELECT address, make_timestamp(min(ts) * 1000000) AS first_seen,
-       make_timestamp(max(ts) * 1000000) AS last_seen
+SELECT address, to_timestamp(min(ts)) AS first_seen,
+       to_timestamp(max(ts)) AS last_seen
 FROM ({_WITH_TS}) GROUP BY 1
 """
 
@@ -107,8 +107,8 @@ g AS (SELECT *, sum(opens) OVER (PARTITION BY user ORDER BY ts ROWS UNBOUNDED PR
 a AS (SELECT user, sid, count(DISTINCT address) AS addresses FROM (
         SELECT user, sid, nullif(lower(trim(unnest(ips))), '') AS address FROM g
         WHERE ips IS NOT NULL) GROUP BY 1, 2)
-SELECT g.user, make_timestamp(min(g.ts) * 1000000) AS session_start,
-       make_timestamp(max(g.ts) * 1000000) AS session_end, count(*) AS messages,
+SELECT g.user, to_timestamp(min(g.ts)) AS session_start,
+       to_timestamp(max(g.ts)) AS session_end, count(*) AS messages,
        coalesce(a.addresses, 0) AS addresses
 FROM g LEFT JOIN a ON g.user = a.user AND g.sid = a.sid
 GROUP BY g.user, g.sid, a.addresses

@@ -105,7 +105,7 @@ FROM t
 RATINGS_VALIDATE_SQL = f"""
 SELECT src_file, line_no, CAST(f1 AS INTEGER) AS user_id, CAST(f2 AS INTEGER) AS movie_id,
        CAST(f3 AS INTEGER) AS rating,
-       make_timestamp(CAST(f4 AS BIGINT) * 1000000) AS rated_at,
+       to_timestamp(CAST(f4 AS BIGINT)) AS rated_at,
        DATE '1970-01-01' + CAST(CAST(f4 AS BIGINT) // 86400 AS INTEGER) AS date
 FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL
 """
@@ -185,7 +185,8 @@ ROLLING_MOVIE_RATING_SQL = f"""
 WITH d AS (SELECT movie_id, date, count(*) AS day_ratings, sum(rating) AS s
            FROM ({RATINGS_VALIDATE_SQL}) GROUP BY 1, 2)
 SELECT a.movie_id, a.date, a.day_ratings,
-       sum(b.day_ratings) AS window_ratings, sum(b.s) / sum(b.day_ratings) AS avg_30d
+       CAST(sum(b.day_ratings) AS BIGINT) AS window_ratings,
+       sum(b.s) / sum(b.day_ratings) AS avg_30d
 FROM d a JOIN d b ON a.movie_id = b.movie_id AND b.date BETWEEN a.date - 29 AND a.date
 GROUP BY 1, 2, 3
 """

@@ -21,7 +21,7 @@ FROM (SELECT unnest(ips) AS ip FROM ({_PARSED}) WHERE ips IS NOT NULL) GROUP BY
 """
 
 IP_COUNTS_HOURLY_SQL = f"""
-SELECT make_timestamp((ts - ts % 3600) * 1000000) AS hour_start, ip, count(*) AS count
+SELECT to_timestamp(ts - ts % 3600) AS hour_start, ip, count(*) AS count
 FROM (SELECT ts, unnest(ips) AS ip FROM ({_PARSED}) WHERE ips IS NOT NULL AND ts IS NOT NULL)
 GROUP BY 1, 2
 """
