@@ -29,6 +29,7 @@ from ..operators.messages import (MESSAGE_SCHEMA, is_corrupt_json_object,
                                   json_element_counts)
 from ..operators.ranking import top_k
 from ..operators.sketches import heavy_hitters
+from ..session import stage
 from ..sources.tables import BROKER_MESSAGES, read_table
 
 RECORD_KEYS = ["topic", "topic_partition", "msg_offset"]
@@ -173,8 +174,9 @@ def user_sessions(spark: SparkSession, data_dir: str,
     than a gap earlier. The per-user window therefore runs over bucket summaries, whose
     number is bounded by the time span, not by how many messages a user sends.
     """
-    msgs = parsed_messages(spark, data_dir, need_user=True, need_ts=True, need_ips=False)
-    msgs = msgs.withColumn("_bucket", F.floor(F.col("ts") / F.lit(gap_seconds)))
+    msgs = stage(parsed_messages(spark, data_dir, need_user=True, need_ts=True, need_ips=False)
+                 .withColumn("_bucket", F.floor(F.col("ts") / F.lit(gap_seconds))),
+                 "session-messages")
     buckets = msgs.groupBy("user", "_bucket").agg(F.min("ts").alias("_first"),
                                                    F.max("ts").alias("_last"))
     by_user = Window.partitionBy("user").orderBy("_bucket")
@@ -198,7 +200,7 @@ def user_sessions(spark: SparkSession, data_dir: str,
 def shared_ip_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked through shared addresses, grouped into connected components; each
     user gets the least user id of its component and the component's size."""
-    msgs = parsed_messages(spark, data_dir)
+    msgs = stage(parsed_messages(spark, data_dir), "component-messages")
     users = msgs.select("user").distinct()
     edges = address_rows(msgs).select("user", "address").distinct()
     labels = min_label_components(users, edges, "user", "address")

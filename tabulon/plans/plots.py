@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profile
 from ..operators.relational import whole_number_key
-from ..session import fresh_path
+from ..session import stage
 from ..sources.sinks import publish_table
 from ..sources.tables import (COVER_PLOTS, COVER_TYPES, PLOT_COLUMNS, PLOTS_SCHEMA,
                               TERRAIN_FEATURES, read_table)
@@ -297,10 +297,8 @@ def classify_plots(plots: DataFrame, cover_types: DataFrame) -> DataFrame:
 def plots_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check distinct plot rows; write passing rows to ``plots_valid`` and failing rows
     with their reason to ``plots_quarantine``; return ``plot_id, reason`` of failures."""
-    classified = classify_plots(plots_dedup(spark, data_dir), _cover_types(spark, data_dir))
-    staging = fresh_path(spark, "plots-classified")
-    classified.write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = stage(classify_plots(plots_dedup(spark, data_dir), _cover_types(spark, data_dir)),
+                   "plots-classified")
     publish_table(staged.where(F.col("reason").isNull()).drop("reason"), PLOTS_VALID_TABLE)
     quarantined = publish_table(staged.where(F.col("reason").isNotNull()),
                                 PLOTS_QUARANTINE_TABLE)

@@ -22,7 +22,7 @@ from ..operators.relational import first_rows, join_using
 from ..sources.sinks import publish_table, publish_view
 from ..sources.tables import MOVIE_CATALOG, RATING_LINES, read_table
 from ..sources.text import inline_table
-from ..session import fresh_path
+from ..session import fresh_path, stage
 from . import ratings_parse as rp
 
 
@@ -183,10 +183,7 @@ def ratings_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     The classification runs once: it is written to a staging location, and both tables
     are split from that.
     """
-    classified = rp.classify_rating_lines(_lines(spark, data_dir))
-    staging = fresh_path(spark, "ratings-classified")
-    classified.write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = stage(rp.classify_rating_lines(_lines(spark, data_dir)), "ratings-classified")
     publish_table(rp.quarantined_from(staged), RATINGS_QUARANTINE_TABLE)
     return publish_table(rp.valid_ratings_from(staged), RATINGS_TABLE)
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -79,3 +79,14 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the work root, for one run of one job."""
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
+
+def stage(df: DataFrame, kind: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Used where a job reads an intermediate more than once: the uses then share one
+    computation (Spark would otherwise repeat it, because each use prunes different
+    columns), and a lost executor restarts from the written copy.
+    """
+    path = fresh_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
