@@ -5,8 +5,8 @@ addresses). Each round moves labels node -> via value -> node, taking minimums w
 grouped aggregations, so no pairs of nodes are ever formed and a via value shared by most
 nodes costs one partially aggregated group, not a quadratic fan-out. Labels only
 decrease, so the sum of labels stops changing exactly when the labelling is stable.
-Every round's labels are checkpointed to the shared folder, which keeps lineage short and
-lets a lost executor's work be recomputed from the last round only.
+Every round's labels are written to the shared folder and read back, which keeps lineage
+short and lets a lost executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_root
+from ..session import stage
 
 
 def _label_sum(labels: DataFrame) -> int:
@@ -29,9 +29,8 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
     ``nodes`` holds one row per node (isolated nodes included); ``edges`` holds distinct
     (node, via) pairs. Runs until no label changes (or ``max_rounds``, if given).
     """
-    work_root(nodes.sparkSession)
-    edges = edges.select(node, via).checkpoint(eager=True)
-    labels = nodes.select(F.col(node), F.col(node).alias("component")).checkpoint(eager=True)
+    edges = stage(edges.select(node, via), "component-edges")
+    labels = stage(nodes.select(F.col(node), F.col(node).alias("component")), "component-labels")
     current = _label_sum(labels)
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
@@ -43,8 +42,8 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
         labels = (labels.join(proposed, node, "left")
                   .select(node, F.least(F.col("component"),
                                         F.coalesce(F.col("_proposed"), F.col("component")))
-                          .alias("component"))
-                  .checkpoint(eager=True))
+                          .alias("component")))
+        labels = stage(labels, "component-labels")
         updated = _label_sum(labels)
         if updated == current:
             break

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_root
+from ..session import stage
 
 # Functions of this module run inside Python workers; ship them by value so the workers
 # do not need this package installed.
@@ -51,11 +51,9 @@ def heavy_hitters(df: DataFrame, col: str, share: float, counters: int = 2000) -
     item's estimate is at most N/(counters+1) below its true count, and items below
     ``share - 1/(counters+1)`` of N are never reported.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    summaries = (df.select(F.col(col).cast("string").alias(col))
-                 .mapInPandas(_summarise(col, counters), "item string, count long, total long")
-                 .checkpoint(eager=True))
+    summaries = stage(df.select(F.col(col).cast("string").alias(col))
+                      .mapInPandas(_summarise(col, counters), "item string, count long, total long"),
+                      "frequency-summaries")
     n = summaries.agg(F.sum("total").alias("n")).first().n or 0
     threshold = share * n - n / (counters + 1)
     estimates = (summaries.where(F.col("item").isNotNull())
