@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import profile
 from ..operators.relational import whole_number_key
 from ..session import stage
-from ..sources.sinks import publish_table
+from ..sources.sinks import publish_table, publish_view
 from ..sources.tables import (COVER_PLOTS, COVER_TYPES, PLOT_COLUMNS, PLOTS_SCHEMA,
                               TERRAIN_FEATURES, read_table)
 
@@ -62,10 +62,13 @@ PLOTS_TABLE = "plots"
 
 def plots_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the survey into the ``plots`` table (replaced on every run), every row kept,
-    and return the stored table. The table's schema is logged."""
+    and return the stored table. The table's schema is logged and its schema report
+    (position, name, type, null count) is published as the session view
+    ``plots_schema``."""
     typed = typed_plots(_plots(spark, data_dir))
     stored = publish_table(typed, PLOTS_TABLE)
     log.info("plots schema:\n%s", stored.schema.treeString())
+    publish_view(profile.schema_report(stored), "plots_schema")
     return stored
 
 

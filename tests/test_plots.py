@@ -96,3 +96,12 @@ def test_approx_quantiles_rank_bound(spark, sf001):
         assert r.q in xs
         assert below <= r.p * n + 0.01 * n
         assert at_or_below >= r.p * n - 0.01 * n
+
+
+def test_ingest_writes_the_table_once_and_reports_its_schema(spark, odd):
+    first = P.plots_ingest(spark, odd).count()
+    again = P.plots_ingest(spark, odd).count()
+    stored = spark.table("spark_catalog.default.plots").count()
+    assert first == again == stored == spark.read.parquet(f"{odd}/cover_plots.parquet").count()
+    report = {r.column_name: r.data_type for r in spark.table("plots_schema").collect()}
+    assert report["plot_id"] == "bigint" and report["wilderness_area"] == "string"
