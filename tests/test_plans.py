@@ -38,7 +38,10 @@ def test_threshold_filters_reach_the_scan(spark, sf001):
 SQL_ONLY_JOBS = [R.ratings_load, R.yearly_movie_rating, R.ratings_quarantine,
                  R.user_movie_latest, R.top_movies_per_year, R.rolling_movie_rating,
                  P.elevation_skew, P.cover_area_association, P.elevation_by_area_cover,
-                 M.ip_user_fanout, M.user_sessions, M.ip_subnet_counts, M.top_ips]
+                 M.ip_user_fanout, M.user_sessions, M.ip_subnet_counts, M.top_ips,
+                 R.genre_year_rating, R.release_year_rating, R.monthly_rating_volume,
+                 R.movie_rating_histogram, P.elevation_quantiles, P.cover_area_crosstab,
+                 M.ip_first_last, M.user_ip_count, M.broker_partition_report]
 
 
 @pytest.mark.parametrize("job", SQL_ONLY_JOBS, ids=[j.__name__ for j in SQL_ONLY_JOBS])
