@@ -1,3 +1,4 @@
+import json
 import os
 import tempfile
 
@@ -138,3 +139,33 @@ def test_stream_results_match_expected_sql(spark, sf001, job, sql_name):
 
     from .compare import assert_same, duck
     assert_same(job(spark, sf001), duck(sf001), getattr(streaming_sql, sql_name))
+
+
+def test_watermark_finalises_hours_and_drops_later_messages(spark, tmp_path):
+    # Made-up broker records for the test: hour H gets two addresses, then a record five
+    # hours later moves the watermark past H; a late record for H arrives after that.
+    hour = 1_700_000_000 - 1_700_000_000 % 3600
+    schema = ("topic string, topic_partition int, msg_offset long, msg_key string, "
+              "value string, broker_ts timestamp")
+
+    def deliver(name, rows):
+        df = spark.createDataFrame(rows, schema)
+        df.coalesce(1).write.parquet(str(tmp_path / "staging" / name))
+        part = next((tmp_path / "staging" / name).glob("part-*.parquet"))
+        os.link(part, tmp_path / "source" / f"{name}.parquet")
+
+    (tmp_path / "source").mkdir()
+
+    def rec(offset, ts, ips):
+        return ("t", 0, offset, "1", json.dumps({"user": 1, "ips": ips, "ts": ts}), None)
+    deliver("first", [rec(1, hour + 10, ["a", "b"]), rec(2, hour + 20, ["a"]),
+                      rec(3, hour + 5 * 3600, ["c"])])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    SM.finalise_hourly_counts(spark, str(tmp_path / "source"), out, ckpt)
+    deliver("second", [rec(4, hour + 30, ["a"]), rec(5, hour + 10 * 3600, ["d"])])
+    SM.finalise_hourly_counts(spark, str(tmp_path / "source"), out, ckpt)
+    got = {(r.hour_start.timestamp() if r.hour_start else None, r.ip): r["count"]
+           for r in SM.read_files(spark, out, SM.HOURLY_SCHEMA).collect()}
+    assert got[(float(hour), "a")] == 2
+    assert got[(float(hour), "b")] == 1
+    assert (float(hour + 5 * 3600), "c") in got
