@@ -64,3 +64,9 @@ def test_yearly_average_joins_pre_aggregated_rows(spark, sf001):
     assert join_at > 0
     # The ratings side of the join is already aggregated per (year, movie).
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_date_sort_range_partitions_on_a_tie_breaker(spark, sf001):
+    plan = _plan(R.ratings_load(spark, sf001))
+    assert "rangepartitioning(date" in plan
+    assert "_spread" in plan[plan.find("rangepartitioning"):]
