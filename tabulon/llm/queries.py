@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path, stage
 from ..sources.tables import read_table
-from . import line_dedup, mixing, packing, quality, simhash, token_files
+from . import line_dedup, mixing, packing, quality, simhash, token_files, warc
 
 
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,13 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 4096 tokens."""
     return packing.packed_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back, and tell first captures from revisits."""
+    path = fresh_path(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), path)
+    records = stage(warc.read_warc(spark, path, keep_payload=False).withColumn(
+        "page_id", F.regexp_extract("record_id", "urn:page:(-?[0-9]+)", 1).try_cast("bigint")), "warc-pages")
+    return warc.mark_revisits(records, "page_id").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

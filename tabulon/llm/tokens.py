@@ -7,6 +7,7 @@ asks the tokenizer only for new ones. Its memory is bounded; a full store starts
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
@@ -17,36 +18,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 300_000
+KNOWN = 450_000
 #: Texts split into words at a time, and new words given to the tokenizer at a time.
 TEXTS, NEW = 128, 20_000
+#: Punctuation that ends a word. The vocabularies keep it apart from letters in any case.
+ENDING = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!#$%&*,.:;?]+(?:\s|$))")
+#: Words that are one piece before the vocabulary's merges: only letters, or only punctuation.
+WHOLE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!#$%&*,.:;?]+")
+
+
+def split_words(text: str) -> list[bytes]:
+    """The words of a text; in Latin-1 texts in lower case and without their final punctuation."""
+    if not text.isascii():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text.encode().split()
+    return ENDING.sub(" ", text).lower().encode().split()
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer for which white space only separates words."""
+    """Encodes texts with a lower-casing word vocabulary, for which white space only separates words."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the vocabulary doesn't mark the ends of words")
+        self.last[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        for part in batched(words, NEW):
-            texts = [w.decode() for w in part]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ids = np.array(found.ids, self.dtype).tobytes()
-            firsts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            at = np.searchsorted([start for start, _ in found.offsets], firsts) * self.dtype.itemsize
-            self.known.update(zip(part, (ids[a:b] for a, b in zip(at, at[1:])), strict=True))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _learn(self, words: set[bytes]) -> None:
+        whole = []
+        for word in words:
+            if WHOLE.fullmatch(text := word.decode()):
+                whole.append((word, text))
+            else:
+                self.known[word] = self._ids(text).tobytes()
+        for part in batched(whole, NEW):
+            ids = self._ids(" ".join(text for _, text in part))
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
+            data = ids.tobytes()
+            self.known.update(zip((word for word, _ in part), (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null or blank text."""
         for part in batched(texts, TEXTS):
-            split = [(t or "").encode().split() for t in part]
-            used = set().union(*split)
-            if len(self.known) > KNOWN_WORDS:
+            if len(self.known) > KNOWN:
                 self.known.clear()
-            self._learn(list(used - self.known.keys()))
+            split = [split_words(t or "") for t in part]
+            self._learn({w for words in split for w in words if w not in self.known})
             for words in split:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
 
