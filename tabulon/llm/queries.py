@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_path, stage
 from ..sources.tables import read_table
 from . import line_dedup, mixing, packing, quality, simhash, token_files, warc
+from . import toxicity as toxic
 
 
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", F.regexp_extract("record_id", "urn:page:(-?[0-9]+)", 1).try_cast("bigint")), "warc-pages")
     return warc.mark_revisits(records, "page_id").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score. A third of the documents, by a checksum of their ids, is
+    held out: their labels are never learned from."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    labels = read_table(spark, data_dir, "labels").where(third != 1)
+    return toxic.toxicity_scores(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
