@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path, stage
 from ..sources.tables import read_table
-from . import line_dedup, mixing, packing, quality, simhash, token_files, warc
+from . import line_dedup, mixing, packing, personal_data, quality, simhash, token_files, warc
 from . import toxicity as toxic
 
 
@@ -82,3 +82,15 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxic.toxicity_scores(read_table(spark, data_dir, "documents"), labels).select(
         "doc_id", F.coalesce(third == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: strict matches per kind, a checksum of where they stand, and
+    all spans including those that the labelers' votes add."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda place: F.size(F.filter("base", lambda s: s["place"] == place)).cast("bigint")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.describe(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.describe(F.concat("base", "added")).alias("spans"),
+        F.size("added").cast("bigint").alias("n_added"))

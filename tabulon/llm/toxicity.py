@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
+from .linear import fit_logistic
 
 #: Labelled documents that the lexicon is learned from, at most, of either class.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 8_000, 24_000
@@ -159,22 +160,6 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, labelled: np.ndarray,
     return share
 
 
-def linear_classifier(patterns: np.ndarray, counts: np.ndarray, share: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression on the votes, the constant last (Newton's method)."""
-    x = np.column_stack([_bits(patterns), np.ones(len(patterns))]).astype(float)
-    w = np.zeros(x.shape[1])
-    penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-6)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (counts * (share - p)) - penalty * w
-        bend = (x * (counts * p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(bend, slope)
-        w += step * min(1.0, 3 / (np.abs(step).max() + 1e-12))
-        if np.abs(step).max() < 1e-8:
-            break
-    return w
-
-
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, votes, score``: a row per document, the score from 0 to 1.
 
@@ -192,7 +177,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     patterns, counts = np.array([r.votes for r in rows]), np.array([r["count"] for r in rows], float)
     labelled = np.array([of.get(r.votes, (0, 0)) for r in rows], float)
     share = label_model(patterns, counts - labelled.sum(1), labelled)
-    weights = linear_classifier(patterns, counts, share).tolist()
+    weights = fit_logistic(_bits(patterns), counts, share).tolist()
     line = F.lit(weights[-1])
     for k, w in enumerate(weights[:-1]):
         line = line + w * F.getbit("votes", F.lit(k))
