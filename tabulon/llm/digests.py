@@ -33,6 +33,8 @@ DULL = int(0.6 * TERM[WINDOW])
 #: Bytes worked on at a time; a longer text is worked on alone.
 PORTION = 1 << 18
 FEW = 4
+#: Rows worked on at a time.
+SLICE = 256
 
 
 def entropy_levels(data: np.ndarray) -> np.ndarray:
@@ -144,23 +146,26 @@ def digests(texts: list[str | None], ranks: np.ndarray) -> list[str]:
     return [base64.b64encode(x).decode() for x in found]
 
 
-def add_digests(docs: DataFrame, columns: dict[str, str], ranks: np.ndarray) -> DataFrame:
-    """``docs`` with a digest column for each text column: ``{text column: digest column}``.
+def to_digests(docs: DataFrame, columns: dict[str, str], ranks: np.ndarray) -> DataFrame:
+    """``docs`` with text columns replaced by their digests: ``{text column: digest column}``.
 
-    Texts that occur more than once in a batch, in whichever column, are worked on once.
+    Texts that occur more than once in a slice of rows, in whichever column, are worked on once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = {name: batch[name].to_pylist() for name in columns}
-            distinct = list({t for column in texts.values() for t in column})
-            of = dict(zip(distinct, digests(distinct, shared.value), strict=True))
-            yield pa.record_batch([*batch.columns, *(pa.array([of[t] for t in c], pa.string()) for c in texts.values())],
-                                  names=[*batch.schema.names, *columns.values()])
-
-    kinds = [f"`{name}` {kind}" for name, kind in docs.dtypes] + [f"`{name}` string" for name in columns.values()]
-    return docs.mapInArrow(add, ", ".join(kinds))
+    others = [c for c in docs.columns if c not in columns]
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for at in range(0, rows.num_rows, SLICE):
+                batch = rows.slice(at, SLICE)
+                texts = [batch[name].to_pylist() for name in columns]
+                distinct = list({t for column in texts for t in column})
+                of = dict(zip(distinct, digests(distinct, shared.value), strict=True))
+                yield pa.record_batch([*(batch[c] for c in others), *(pa.array([of[t] for t in c], pa.string()) for c in texts)],
+                                      names=[*others, *columns.values()])
+
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others] + [f"`{name}` string" for name in columns.values()]
+    return docs.mapInArrow(replace, ", ".join(kinds))
 
 
 def _shares(a: np.ndarray, b: np.ndarray) -> float:
