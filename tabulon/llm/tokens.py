@@ -2,7 +2,7 @@
 
 The tokenizers used here drop white space, so a text's ids are its words' ids one after another.
 Words repeat far more often than texts do: each worker keeps the ids of the words it has met and
-asks the tokenizer only for new ones. Its memory is bounded; a full store starts afresh.
+asks the tokenizer only for new ones. Its memory is bounded.
 """
 
 from __future__ import annotations
@@ -18,23 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-KNOWN = 450_000
+KNOWN = 400_000
 #: Texts split into words at a time, and new words given to the tokenizer at a time.
-TEXTS, NEW = 128, 20_000
-#: Punctuation that ends a word. The vocabularies keep it apart from letters in any case.
-ENDING = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!#$%&*,.:;?]+(?:\s|$))")
-#: Words that are one piece before the vocabulary's merges: only letters, or only punctuation.
-WHOLE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!#$%&*,.:;?]+")
+TEXTS, NEW = 1024, 20_000
+#: A word of letters, punctuation behind it, or both. The vocabularies keep the two apart.
+PLAIN = re.compile(r"([a-zà-öø-ÿß]*)([!#$%&*,.:;?]*)")
 
 
 def split_words(text: str) -> list[bytes]:
-    """The words of a text; in Latin-1 texts in lower case and without their final punctuation."""
+    """The words of a text; in lower case if all its letters have one lower-case form."""
     if not text.isascii():
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
             return text.encode().split()
-    return ENDING.sub(" ", text).lower().encode().split()
+    return text.lower().encode().split()
 
 
 class WordEncoder:
@@ -49,28 +47,36 @@ class WordEncoder:
             raise ValueError("the vocabulary doesn't mark the ends of words")
         self.last[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def _learn(self, words: set[bytes]) -> None:
-        whole = []
-        for word in words:
-            if WHOLE.fullmatch(text := word.decode()):
-                whole.append((word, text))
+        met = words & self.older.keys()
+        self.known.update((w, self.older[w]) for w in met)
+        whole, joined = set(), []
+        for word in words - met:
+            if not (found := PLAIN.fullmatch(word.decode())):
+                self.known[word] = self._ids(word.decode()).tobytes()
+            elif found[1] and found[2]:
+                joined.append((word, found[1].encode(), found[2].encode()))
+                whole.update(joined[-1][1:])
             else:
-                self.known[word] = self._ids(text).tobytes()
-        for part in batched(whole, NEW):
-            ids = self._ids(" ".join(text for _, text in part))
+                whole.add(word)
+        for part in batched(whole - self.known.keys(), NEW):
+            ids = self._ids(b" ".join(part).decode())
             ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
             data = ids.tobytes()
-            self.known.update(zip((word for word, _ in part), (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+            self.known.update(zip(part, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        self.known.update((word, self.known[stem] + self.known[rest]) for word, stem, rest in joined)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null or blank text."""
         for part in batched(texts, TEXTS):
             if len(self.known) > KNOWN:
-                self.known.clear()
+                # Words that are still in use move on from the older store, the others are forgotten.
+                self.older, self.known = self.known, {}
             split = [split_words(t or "") for t in part]
             self._learn({w for words in split for w in words if w not in self.known})
             for words in split:
