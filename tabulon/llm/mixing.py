@@ -26,7 +26,7 @@ SLICES = 4096
 def quality_weight(text: Column) -> Column:
     """0.1 to 1: the share of a text's characters that aren't symbols or digits."""
     plain = F.length(F.translate(text, "#*$%&|<>{}[]=_~^\\0123456789", ""))
-    return F.greatest(F.lit(0.1), F.coalesce(plain / F.length(text), F.lit(0.1)))
+    return F.greatest(F.lit(0.1), F.coalesce(F.try_divide(plain, F.length(text)), F.lit(0.1)))
 
 
 def with_keys(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",

@@ -3,8 +3,8 @@
 Documents longer than a sequence are cut into full pieces and a shorter last one; no other is
 cut. Pieces are dealt evenly into groups that a task packs on its own. A group starts with best
 fit, longest piece first. Then a local search works on the sequences that aren't full: it takes
-the emptiest and moves its pieces into the others, exchanges one of its pieces for a shorter one,
-or two for one. Each step raises the sum of squared fills, so it ends, and each sequence that
+the emptiest that still has a step to take and moves its pieces into the others, exchanges one of
+its pieces for a shorter one, or two for one. Each step raises the sum of squared fills, so it ends, and each sequence that
 runs empty is saved.
 """
 
@@ -26,7 +26,8 @@ from ..session import stage
 from .tokens import binary, encoder, share_definition
 
 CAPACITY = 4096
-GROUP = 50_000
+#: Pieces packed by one task; fewer if they carry their ids, which take up to 4 bytes * capacity.
+GROUP, GROUP_WITH_IDS = 50_000, 5_000
 #: The local search ends after so many sequences in a row that it can't empty.
 PATIENCE = 40
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -69,7 +70,7 @@ def local_search(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> l
         if len(open_bins) < 2:
             break
         source = int(open_bins[np.argmin(fill[open_bins])])
-        moved = True
+        moved, steps = True, 0
         while moved and live[source]:
             moved = False
             room = np.where((fill > 0) & (fill < capacity), capacity - fill, 0)
@@ -78,14 +79,15 @@ def local_search(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> l
             kinds = list({int(lengths[i]): i for i in own}.values())
             pairs = {(int(lengths[i]), int(lengths[j])): (i, j) for i, j in combinations(own[:2 * PATIENCE], 2)}
             others = np.flatnonzero(room[where] > 0)
-            # Only pieces given away for less raise the fuller bin's fill, and with it the squares.
+            # Each step must leave the other bin fuller than this one was; that raises the squares.
             for given in [*((i,) for i in kinds), *pairs.values()]:
                 size = int(lengths[list(given)].sum())
-                if room.max() >= size:
-                    target, back = int(np.argmin(np.where(room >= size, room, capacity + 1))), None
+                fits = (room >= size) & (fill + size > fill[source])
+                if fits.any():
+                    target, back = int(np.argmin(np.where(fits, room, capacity + 1))), None
                 else:
-                    gain = size - lengths[others]
-                    gain[(gain <= 0) | (gain > room[where[others]])] = 0
+                    gain, held = size - lengths[others], where[others]
+                    gain[(gain <= 0) | (gain > room[held]) | (fill[held] + gain <= fill[source])] = 0
                     if not len(gain) or not gain.max():
                         continue
                     back = int(others[np.argmax(gain)])
@@ -101,8 +103,10 @@ def local_search(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> l
                     where[back] = source
                 fill[source] -= size
                 fill[target] += size
-                moved = True
+                moved, steps = True, steps + 1
                 break
+        if steps:
+            stuck[:] = False  # sequences that had no exchange may have one now
         if live[source]:
             stuck[source] = True
             tries -= 1
@@ -168,4 +172,4 @@ def packed_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capa
                      doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Every piece of every document with its place in a sequence."""
     pieces = cut_pieces(docs, tokenizer_path, end_id, capacity, doc_id, text, keep_ids)
-    return pack(stage(pieces, "token-pieces"), capacity)
+    return pack(stage(pieces, "token-pieces"), capacity, GROUP_WITH_IDS if keep_ids else GROUP)
