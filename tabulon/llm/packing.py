@@ -26,6 +26,8 @@ from ..session import stage
 from .tokens import binary, encoder, share_definition
 
 CAPACITY = 4096
+#: Documents cut at a time.
+SLICE = 512
 #: Pieces packed by one task; fewer if they carry their ids, which take up to 4 bytes * capacity.
 GROUP, GROUP_WITH_IDS = 50_000, 5_000
 #: The local search ends after so many sequences in a row that it can't empty.
@@ -122,9 +124,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity:
     definition = share_definition(docs, tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        words = encoder(definition.value)
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             rows, held = [], []
-            words = encoder(definition.value)
             for name, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist()), strict=True):
                 ids = np.append(ids, words.dtype.type(end_id)).astype("<u4")
                 for k, start in enumerate(range(0, len(ids), capacity)):
