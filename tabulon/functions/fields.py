@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 # Characters removed around a delimited field: space, tab and carriage return.
 FIELD_BLANKS = " \t\r"
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def split_fields(line: Column | str, sep: str = "\t") -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
+# Start of year 1 and end of year 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _col(c: Column | str) -> Column:
@@ -34,6 +36,12 @@ def _days(c: Column) -> Column:
     return (whole / F.lit(SECONDS_PER_DAY)).try_cast("bigint")
 
 
+def usable_epoch(col: Column | str) -> Column:
+    """Epoch seconds that fall into the years 1 to 9999, as timestamps do; others give null."""
+    c = _col(col)
+    return F.when(c.between(FIRST_SECOND, LAST_SECOND), c)
+
+
 def epoch_to_timestamp(col: Column | str) -> Column:
     """Epoch seconds as a timestamp instant (UTC)."""
     return F.timestamp_seconds(_col(col))

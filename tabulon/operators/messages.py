@@ -20,30 +20,21 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 def is_corrupt_json_object(col: Column | str) -> Column:
-    """True when the text is null or not a well-formed JSON object."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.json_object_keys(c).isNull()
-
+    """True when the text is null or not a well-formed JSON object.
 
-def parse_json(df: DataFrame, col: str, schema: T.StructType = MESSAGE_SCHEMA,
-               alias: str = "msg", corrupt_col: str | None = "corrupt",
-               failfast: bool = False) -> DataFrame:
-    """Add the parsed message as struct ``alias`` and, optionally, a corrupt flag.
-
-    With ``failfast=True`` a malformed message fails the job instead.
+    Spark's JSON functions ignore text behind the object and accept single quotes. So the
+    text must also be the only element of an array, and hold no quote outside its strings.
     """
-    options = {"mode": "FAILFAST"} if failfast else {}
-    out = df.withColumn(alias, F.from_json(F.col(col), schema, options))
-    if corrupt_col:
-        out = out.withColumn(corrupt_col, is_corrupt_json_object(col))
-    return out
+    c = F.col(col) if isinstance(col, str) else col
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    outside = F.regexp_replace(c, r'"(?:[^"\\]|\\.)*+"', "")
+    return ~F.coalesce(F.json_object_keys(c).isNotNull() & alone & ~outside.contains("'"), F.lit(False))
 
 
-def explode_array(df: DataFrame, col: Column | str, alias: str) -> DataFrame:
-    """One row per array element, repeats and null elements kept; null or empty arrays
-    give no row."""
+def parse_object(col: Column | str, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
+    """The text parsed by ``schema``; null members if it isn't a well-formed JSON object."""
     c = F.col(col) if isinstance(col, str) else col
-    return df.select("*", F.explode(c).alias(alias))
+    return F.from_json(F.when(~is_corrupt_json_object(c), c), schema)
 
 
 def json_element_counts(df: DataFrame, col: str, field: str = "ips",
@@ -55,5 +46,5 @@ def json_element_counts(df: DataFrame, col: str, field: str = "ips",
     are absorbed by the partial aggregation before the shuffle.
     """
     schema = T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])
-    elements = df.select(F.explode(F.from_json(F.col(col), schema)[field]).alias(alias))
+    elements = df.select(F.explode(parse_object(col, schema)[field]).alias(alias))
     return elements.groupBy(alias).agg(F.count(F.lit(1)).alias("count"))

@@ -23,11 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ipv4_subnet24, normalise_address
-from ..functions.time import epoch_to_timestamp
+from ..functions.time import epoch_to_timestamp, usable_epoch
 from ..operators.graph import min_label_components
-from ..operators.messages import (MESSAGE_SCHEMA, is_corrupt_json_object,
-                                  json_element_counts)
-from ..operators.ranking import top_k
+from ..operators.messages import is_corrupt_json_object, json_element_counts, parse_object
 from ..operators.sketches import heavy_hitters
 from ..session import stage
 from ..sources.tables import BROKER_MESSAGES, read_table
@@ -64,7 +62,7 @@ def ip_occurrence_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: partition, offset, integer user, array size and a corrupt flag."""
-    parsed = F.from_json("value", MESSAGE_SCHEMA)
+    parsed = parse_object("value")
     return _messages(spark, data_dir).select(
         "topic_partition", "msg_offset",
         parsed["user"].alias("user"),
@@ -80,8 +78,8 @@ def parsed_messages(spark: SparkSession, data_dir: str, need_user: bool = True,
     messages that count under the given rules."""
     parsed = dedup_records(_messages(spark, data_dir).select(*RECORD_KEYS, "value")).select(
         F.struct(*RECORD_KEYS).alias("record"),
-        F.from_json("value", MESSAGE_SCHEMA).alias("m"))
-    out = parsed.select("record", F.col("m.user").alias("user"), F.col("m.ts").alias("ts"),
+        parse_object("value").alias("m"))
+    out = parsed.select("record", F.col("m.user").alias("user"), usable_epoch("m.ts").alias("ts"),
                         F.col("m.ips").alias("ips"))
     if need_ips:
         out = out.where(F.col("ips").isNotNull())
@@ -144,8 +142,13 @@ def top_ips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent addresses, ties at the cut-off kept."""
     occ = address_rows(parsed_messages(spark, data_dir, need_user=False))
     counts = occ.groupBy("address").agg(F.count(F.lit(1)).alias("occurrences"))
-    ranked = top_k(counts, [], [F.col("occurrences").desc()], k, salt_cols=["address"])
-    return ranked.select("rank", "address", "occurrences")
+    # The k largest distinct counts are few, however many addresses share them.
+    levels = (counts.groupBy("occurrences").agg(F.count(F.lit(1)).alias("_tied"))
+              .orderBy(F.desc("occurrences")).limit(k))
+    ahead = Window.orderBy(F.desc("occurrences")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select("occurrences", (F.coalesce(F.sum("_tied").over(ahead), F.lit(0)) + 1)
+                          .cast("int").alias("rank")).where(F.col("rank") <= k)
+    return counts.join(ranks, "occurrences").select("rank", "address", "occurrences")
 
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

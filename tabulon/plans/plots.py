@@ -19,6 +19,7 @@ from ..operators import profile
 from ..operators.relational import whole_number_key
 from ..session import stage
 from ..sources.sinks import publish_table, publish_view
+from ..sources.text import inline_table
 from ..sources.tables import (COVER_PLOTS, COVER_TYPES, PLOT_COLUMNS, PLOTS_SCHEMA,
                               TERRAIN_FEATURES, read_table)
 
@@ -162,7 +163,12 @@ def elevation_by_area_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     level = (F.when(F.col("_g") == 0, F.lit("pair"))
              .when(F.col("_g") == 1, F.lit("area"))
              .otherwise(F.lit("total")))
-    return rolled.select(level.alias("level"), "area", "cover_type", "plots", "avg_elevation")
+    found = rolled.select(level.alias("level"), "area", "cover_type", "plots", "avg_elevation")
+    # A rollup of no rows has no total; a plain aggregate has one.
+    empty = plots.limit(1).agg(F.count(F.lit(1)).alias("plots")).where("plots = 0").select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("area"),
+        F.lit(None).cast("int").alias("cover_type"), "plots", F.lit(None).cast("double").alias("avg_elevation"))
+    return found.union(empty)
 
 
 def elevation_histogram(spark: SparkSession, data_dir: str, width: int = 100) -> DataFrame:
@@ -244,7 +250,11 @@ def cover_area_association(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(between_g).alias("_between"),
         F.sum(F.col("ss_g") + between_g).alias("_total"))
     eta = F.when(F.col("_total") != 0, F.col("_between") / F.col("_total"))
-    return summary.select("attribute", "groups", "rows", eta.alias("eta_squared"))
+    # An attribute without any value still gets its row.
+    names = inline_table(spark, [("wilderness_area",), ("soil_type",), ("cover_type",)], "attribute string")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return names.join(summary, "attribute", "left").select(
+        "attribute", zero("groups"), zero("rows"), eta.alias("eta_squared"))
 
 
 def approx_elevation_quantiles(spark: SparkSession, data_dir: str,

@@ -97,8 +97,8 @@ def yearly_title_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     table by its qualified name."""
     result = yearly_title_average(rp.parse_rating_lines(_lines(spark, data_dir)),
                                   movies_load(spark, data_dir))
-    publish_view(result, MOVIE_RATING_TABLE)
     stored = publish_table(result, MOVIE_RATING_TABLE)
+    publish_view(stored, MOVIE_RATING_TABLE)
     return _yearly_order(stored)
 
 
@@ -251,8 +251,7 @@ def top_movies_per_year(spark: SparkSession, data_dir: str, min_ratings: int = 2
     """Best-rated movies of each rating year among those with enough ratings that year.
 
     rank = 1 + candidates of the year with a strictly greater average, so ties at the
-    cut-off are kept. Ranking first happens inside salted slices of each year (see
-    ``operators.ranking.top_k``), so one year is never ranked by a single task.
+    cut-off are kept.
     """
     from ..operators.ranking import top_k
 
@@ -260,8 +259,7 @@ def top_movies_per_year(spark: SparkSession, data_dir: str, min_ratings: int = 2
     per_year = (valid.groupBy(year_of("date").alias("year"), "movie_id")
                 .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("average_rating"))
                 .where(F.col("ratings") >= min_ratings))
-    ranked = top_k(per_year, ["year"], [F.col("average_rating").desc()], k,
-                   salt_cols=["movie_id"])
+    ranked = top_k(per_year, ["year"], [F.col("average_rating").desc()], k)
     titles = movies_load(spark, data_dir)
     return ranked.join(titles, "movie_id", "left").select(
         "year", "rank", "movie_id", "movie_title", "ratings", "average_rating")

@@ -1,9 +1,8 @@
 """Publishing results: session views and catalog tables.
 
-Tables are external tables under the shared work folder. Every write goes in overwrite
-mode to a fresh version folder: the catalog entry is replaced, so the table holds exactly
-the new rows and writing twice leaves one copy, while earlier versions are left in place
-(readers of an older version are unaffected and nothing is deleted).
+Tables are external tables under the shared work folder. Every write goes to a fresh version
+folder first. Only when it is complete does the catalog entry move there, so a failed write
+leaves the table as it was. Earlier versions stay in place; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -34,9 +33,14 @@ def publish_table(df: DataFrame, name: str, path: str | None = None,
     """
     spark: SparkSession = df.sparkSession
     location = path or fresh_path(spark, f"tables/{database}.{name}")
-    writer = df.write.mode("overwrite").format(fmt).option("path", location)
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name, database))
+    writer.save(location)
+    table = qualified(name, database)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
     return spark.table(qualified(name, database))
 

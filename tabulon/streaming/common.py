@@ -29,8 +29,17 @@ BATCH_COLUMN = "_batch_id"
 def table_stream(spark: SparkSession, directory: str, pattern: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files in ``directory`` whose names match ``pattern``;
-    files added later are picked up by later batches."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    files added later are picked up by later batches.
+
+    A pattern without wildcards names one stored table, which may be a single file or a
+    folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
+    if "*" in pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    else:
+        # As a glob, the path stands for itself and for what lies in a folder of that name.
+        directory = f"{directory.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(directory)

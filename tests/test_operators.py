@@ -25,7 +25,7 @@ def test_top_k_with_ties_matches_rank(spark, seed):
     rows = _rows_with_hot_group(seed)
     df = spark.createDataFrame(rows, "id long, g int, score int")
     got = {(r.g, r.id): r.rank for r in
-           top_k(df, ["g"], [F.col("score").desc()], 5, salt_cols=["id"], salt_buckets=7)
+           top_k(df, ["g"], [F.col("score").desc()], 5)
            .collect()}
     by_group = defaultdict(list)
     for i, g, s in rows:
@@ -44,7 +44,7 @@ def test_global_top_k_without_groups(spark):
     df = spark.createDataFrame(rows, "id long, g int, score int")
     got = sorted((r.rank, r.id) for r in
                  top_k(df, [], [F.col("score").desc(), F.col("id").asc()], 10,
-                       with_ties=False, salt_cols=["id"]).collect())
+                       with_ties=False).collect())
     ordered = sorted(rows, key=lambda r: (-r[2], r[0]))[:10]
     assert got == [(k + 1, r[0]) for k, r in enumerate(ordered)]
 
