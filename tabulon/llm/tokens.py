@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-KNOWN = 320_000
+KNOWN = 400_000
 #: Texts split into words at a time, and new words given to the tokenizer at a time.
-TEXTS, NEW = 512, 20_000
+TEXTS, NEW = 1024, 20_000
 #: A word of letters, punctuation behind it, or both. The vocabularies keep the two apart.
 PLAIN = re.compile(r"([a-zà-öø-ÿß]*)([!#$%&*,.:;?]*)")
 
