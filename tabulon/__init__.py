@@ -4,7 +4,7 @@ The library is a set of plain functions from Spark DataFrames to DataFrames:
 
 * ``tabulon.sources``   readers for delivered text and tables, and publishing sinks
 * ``tabulon.functions`` column expressions (field parsing, epochs, address normalisation)
-* ``tabulon.operators`` reusable relational building blocks (profiling, joins, ranking, sketches, graphs)
+* ``tabulon.operators`` reusable relational building blocks (profiling, joins, ranking, graphs)
 * ``tabulon.plans``     the jobs a data team runs over the plot survey, the ratings feed,
   the movie catalog and the broker topic; each takes ``(spark, data_dir)``
 * ``tabulon.streaming`` Structured Streaming versions of the ingest and counting jobs

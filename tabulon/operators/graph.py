@@ -39,10 +39,11 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, via: str
                      .groupBy(via).agg(F.min("component").alias("_via_label")))
         proposed = (edges.join(via_label, via, "inner")
                     .groupBy(node).agg(F.min("_via_label").alias("_proposed")))
+        # A label is a node too: taking over its own label doubles the distance covered.
+        ahead = labels.select(F.col(node).alias("_label"), F.col("component").alias("_ahead"))
         labels = (labels.join(proposed, node, "left")
-                  .select(node, F.least(F.col("component"),
-                                        F.coalesce(F.col("_proposed"), F.col("component")))
-                          .alias("component")))
+                  .join(ahead, F.col("component") == F.col("_label"), "left")
+                  .select(node, F.least("component", "_proposed", "_ahead").alias("component")))
         labels = stage(labels, "component-labels")
         updated = _label_sum(labels)
         if updated == current:

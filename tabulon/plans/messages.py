@@ -26,7 +26,6 @@ from ..functions.text import ipv4_subnet24, normalise_address
 from ..functions.time import epoch_to_timestamp, usable_epoch
 from ..operators.graph import min_label_components
 from ..operators.messages import is_corrupt_json_object, json_element_counts, parse_object
-from ..operators.sketches import heavy_hitters
 from ..session import stage
 from ..sources.tables import BROKER_MESSAGES, read_table
 
@@ -122,10 +121,11 @@ def ip_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_ip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: distinct addresses (0 when none is usable) and distinct records."""
     msgs = parsed_messages(spark, data_dir)
-    exploded = msgs.select("record", "user", F.explode_outer("ips").alias("_e"))
+    exploded = msgs.select("user", F.posexplode_outer("ips").alias("_place", "_e"))
+    # Records are unique, so each is counted where its array starts.
     return exploded.groupBy("user").agg(
         F.countDistinct(normalise_address(F.col("_e"))).alias("addresses"),
-        F.countDistinct("record").alias("messages"))
+        F.count_if(F.coalesce(F.col("_place"), F.lit(0)) == 0).alias("messages"))
 
 
 def ip_subnet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +158,14 @@ def approx_distinct_ips(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
 
 
 def approx_heavy_ips(spark: SparkSession, data_dir: str, share: float = 0.01,
-                     counters: int = 2000) -> DataFrame:
-    """Addresses carrying at least ``share`` of all occurrences, from bounded-memory
-    frequency summaries (see ``operators.sketches.heavy_hitters``)."""
-    occ = address_rows(parsed_messages(spark, data_dir, need_user=False)).select("address")
-    return heavy_hitters(occ, "address", share, counters).select(
-        "address", F.col("estimate").alias("est_occurrences"))
+                     tracked: int = 10_000) -> DataFrame:
+    """Addresses carrying at least ``share`` of all occurrences, from a mergeable frequency
+    sketch that tracks at most ``tracked`` addresses."""
+    occ = address_rows(parsed_messages(spark, data_dir, need_user=False))
+    top = F.call_function("approx_top_k", F.col("address"), F.lit(int(2 / share)), F.lit(tracked))
+    found = occ.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top").alias("address", "est_occurrences"))
+            .where(F.col("est_occurrences") >= share * F.col("total")).drop("total"))
 
 
 def user_sessions(spark: SparkSession, data_dir: str,

@@ -386,11 +386,12 @@ def _mean_expr(total, n):
     return F.try_divide(total.cast("double"), n)
 
 
-def approx_movie_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie from mergeable HyperLogLog++ sketches."""
+def approx_movie_users(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct raters per movie from mergeable sketches, which stay small for
+    movies with few ratings. The relative error is about 1 / sqrt(2 ** ``log_buckets``)."""
     valid = valid_ratings(spark, data_dir)
     return valid.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("est_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("est_users"))
 
 
 def approx_movie_median(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

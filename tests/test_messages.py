@@ -72,6 +72,7 @@ def test_approx_heavy_ips_bounds(spark, sf001):
     exact = _exact_occurrences(spark, sf001)
     n = sum(exact.values())
     got = {r.address: r.est_occurrences for r in M.approx_heavy_ips(spark, sf001).collect()}
+    assert got
     for address, count in exact.items():
         if count >= 0.01 * n:
             assert address in got
@@ -80,15 +81,6 @@ def test_approx_heavy_ips_bounds(spark, sf001):
         assert abs(est - exact[address]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_few_counters(spark):
-    from tabulon.operators.sketches import heavy_hitters
-    items = ["hot"] * 400 + [f"x{i}" for i in range(600)]
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(4)
-    got = {r.item: r.estimate for r in heavy_hitters(df, "item", 0.2, counters=50).collect()}
-    assert set(got) == {"hot"}
-    assert 400 - 1000 / 51 <= got["hot"] <= 400
-
-
 def _union_find_components(pairs, users):
     parent = {u: u for u in users}
 

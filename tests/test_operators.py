@@ -86,3 +86,11 @@ def test_sessions_split_on_gaps_and_share_equal_times(spark, tmp_path):
     got = sorted((r.user, r.messages, r.addresses) for r in
                  user_sessions(spark, str(tmp_path)).collect())
     assert got == [(1, 2, 2), (1, 3, 2), (2, 1, 0)]
+
+
+def test_long_chain_of_components_takes_few_rounds(spark):
+    from tabulon.operators.graph import min_label_components
+    nodes = spark.range(1000).withColumnRenamed("id", "user")
+    edges = nodes.selectExpr("user", "explode(array(user, user + 1)) AS address")
+    found = min_label_components(nodes, edges, "user", "address", max_rounds=12)
+    assert {r.component for r in found.collect()} == {0}
