@@ -14,6 +14,8 @@ candidates per pattern of votes: at most four kinds times 3 ** 5 patterns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +26,17 @@ from .words import text_or_empty
 
 KINDS = ["email", "ip", "card", "phone"]
 # A match can only start where the run of characters before it starts, or right after another
-# match. Saying so keeps the search linear on long runs.
+# match. Saying so keeps the search linear on long runs. Repeated groups are possessive, since the
+# search would otherwise go one call deeper with each repeat and overflow the stack on long chains.
 STRICT = {
-    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]++)+",
+    "email": (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++"
+              r"(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]++)++"),
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "phone": r"(?<![0-9+.-])(?<![0-9]\x20)\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![\x20.-]?[0-9])",
 }
@@ -53,26 +57,48 @@ CUES = {
 OTHER = r"(?i)\b(isbn|issn|version|order|invoice|serial|sku|ref|section|page)\b"
 VOTERS = ["pattern", "form", "gazetteer", "context", "edges"]
 BEFORE = 40
-SPAN = "struct<start:int,place:int,end:int,value:string>"
+#: Matches of a text collected at a time.
+PORTION = 256
+SPAN = "struct<start:int,place:int,end:int,value:string,before:string,after:string>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _matches(text: Column, pattern: str, place: int, needs: str | None) -> Column:
     """All matches as ``SPAN`` structs, with starts and ends in characters.
 
-    The pieces between the matches and the matches themselves add up to the positions.
+    The pieces between the matches and the matches themselves add up to the positions. They also
+    give what stands around a match, so the text isn't searched again for it: up to ``BEFORE``
+    characters before it, as far as the match before that, and the character after it.
     """
     pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     none = F.from_json(F.lit("[]"), f"array<{SPAN}>")
 
     def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"), pair["value"].alias("value"))
-        return F.when(pair["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found")))
-
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+        # The last match is complete once the piece behind it is known; a piece ends the text.
+        last, gap, value = state["last"], pair["gap"], pair["value"]
+        start = F.coalesce(last["end"], F.lit(0)) + F.length(gap)
+        before = F.right(F.concat(F.coalesce(last["value"], F.lit("")), gap), F.lit(BEFORE))
+        span = F.struct(start.alias("start"), F.lit(place).alias("place"), (start + F.length(value)).alias("end"),
+                        value.alias("value"), before.alias("before"), F.lit("").alias("after"))
+        after = F.left(F.concat(gap, F.coalesce(value, F.lit(""))), F.lit(1))
+        return F.struct(F.when(value.isNotNull(), span).alias("last"), F.when(last.isNull(), state["found"]).otherwise(
+            F.concat(state["found"], F.array(last.withField("after", after)))).alias("found"))
+
+    def steps(state: Column, portion: Column) -> Column:
+        own = F.aggregate(portion, F.struct(state["last"].alias("last"), none.alias("found")), step)
+        return _bound(own, lambda own: F.struct(
+            own["last"].alias("last"), F.concat(state["found"], own["found"]).alias("found")))
+
+    # Spark copies the state in each step, so it only grows by whole portions.
+    start = F.struct(F.lit(None).cast(SPAN).alias("last"), none.alias("found"))
+    found = _bound(pairs, lambda pairs: F.aggregate(
+        F.sequence(F.lit(1), F.size(pairs), F.lit(PORTION)), start,
+        lambda state, at: steps(state, F.slice(pairs, at, F.lit(PORTION))), lambda s: s["found"]))
     return F.when(F.contains(text, F.lit(needs)) if needs else text.rlike("[0-9]"), found).otherwise(none)
 
 
@@ -92,13 +118,12 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _votes(text: Column, kind: str, strict: bool, span: Column) -> list[Column]:
+def _votes(kind: str, strict: bool, span: Column) -> list[Column]:
     """Each labeler's vote: 1 for personal data, -1 against, 0 if it can't say."""
-    value, vote = span["value"], lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
-    before = F.substring(text, F.greatest(span["start"] - BEFORE + 1, F.lit(1)), F.least(span["start"], F.lit(BEFORE)))
+    value, before, vote = span["value"], span["before"], lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
     form = {"card": F.call_function("luhn_check", _digits(value)), "phone": F.length(_digits(value)).between(9, 15)}.get(kind, F.lit(True))
     known = value.rlike(GAZETTEER[kind])
-    touches = F.concat(F.substring(before, -1, 1), F.substring(text, span["end"] + 1, 1)).rlike(r"[\p{L}0-9_/=]")
+    touches = F.concat(F.right(before, F.lit(1)), span["after"]).rlike(r"[\p{L}0-9_/=]")
     return [F.lit(int(strict)), vote(form, ~form), vote(known, ~known),
             vote(before.rlike(CUES[kind]), before.rlike(OTHER)), vote(~touches, touches)]
 
@@ -115,7 +140,7 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     def voted(kind: str, column: Column, strict: bool) -> Column:
         return F.transform(column, lambda s: F.struct(
             s["start"].alias("start"), s["place"].alias("place"), s["end"].alias("end"),
-            F.array(*_votes(body, kind, strict, s)).alias("votes")))
+            F.array(*_votes(kind, strict, s)).alias("votes")))
 
     def passing(kind: str) -> Column:
         return F.filter(f"{kind}_True", lambda s: _valid(kind, s["value"]))

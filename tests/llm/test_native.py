@@ -117,3 +117,12 @@ def test_votes_add_announced_numbers_and_keep_strict_ones(spark):
     rows = personal_data.find_personal_data(frame(spark, texts)).orderBy("doc_id").collect()
     assert all(len(r.base) == 2 for r in rows[:50])
     assert [(s.start, s.end) for s in rows[50].added] == [(5, 19)]
+
+
+def test_long_chains_and_thousands_of_matches(spark):
+    texts = ["a@b" + ".c" * 50_000, "a [at] b" + " [dot] c" * 20_000, "a" * 300_000 + " at", "+1 234 567 8901, " * 3_000]
+    found = {r.doc_id: r for r in personal_data.candidates(frame(spark, texts)).collect()}
+    assert [(s.start, s.end) for s in found[0].base] == [(0, 100_003)]
+    assert [(s.start, s.end) for s in found[1].loose] == [(0, 8 + 8 * 20_000)]
+    assert not found[2].base and not found[2].loose
+    assert [(s.start, s.end) for s in found[3].base] == [(17 * i, 17 * i + 15) for i in range(3_000)]
