@@ -15,6 +15,8 @@ version are unaffected until the switch.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,15 +94,20 @@ def merge_history(spark: SparkSession, batch: DataFrame,
     return _swap_table(spark, table, merged)
 
 
+def table_for(kind: str, data_dir: str) -> str:
+    """The table that keeps the state of one data folder's catalog from run to run."""
+    return f"{kind}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current record of every movie in the catalog, merged into a new dimension
-    table for this run."""
-    name = f"{MOVIE_DIMENSION_TABLE}_{fresh_path(spark, 'ids').rsplit('/', 1)[1][:12]}"
-    return merge_current(spark, read_table(spark, data_dir, MOVIE_CATALOG), name)
+    """The current record of every movie, after merging the catalog into the folder's
+    dimension table. Later runs continue that table."""
+    return merge_current(spark, read_table(spark, data_dir, MOVIE_CATALOG),
+                         table_for(MOVIE_DIMENSION_TABLE, data_dir))
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct catalog version with its validity interval, merged into a new
-    history table for this run."""
-    name = f"{MOVIE_HISTORY_TABLE}_{fresh_path(spark, 'ids').rsplit('/', 1)[1][:12]}"
-    return merge_history(spark, read_table(spark, data_dir, MOVIE_CATALOG), name)
+    """Every distinct catalog version with its validity interval, after merging the catalog
+    into the folder's history table. Later runs continue that table."""
+    return merge_history(spark, read_table(spark, data_dir, MOVIE_CATALOG),
+                         table_for(MOVIE_HISTORY_TABLE, data_dir))

@@ -13,7 +13,7 @@ sort-merge joins with skewed partitions split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -323,23 +323,35 @@ def rolling_movie_rating(spark: SparkSession, data_dir: str, days: int = 30) ->
     )
 
 
-def ratings_time_split(spark: SparkSession, data_dir: str,
-                       test_fraction: float = 0.2) -> DataFrame:
-    """Per user, the latest ``test_fraction`` of valid ratings (by rated_at, src_file,
-    line_no) become ``test``, the rest ``train``.
+def split_by_time(ratings: DataFrame, test_fraction: float = 0.2) -> DataFrame:
+    """Add ``split``: per user, the latest ``test_fraction`` of the ratings (by rated_at,
+    src_file, line_no) are ``test``, the rest ``train``.
 
-    Positions come from ``operators.ranking.running_total``, which spreads a heavy user
-    over many tasks instead of ranking all their rows in one.
+    Counts per user and day tell on which day a user's test ratings begin, so only that day's
+    ratings are ranked, however many the user has. ``ratings`` is read three times.
     """
-    from ..operators.ranking import running_total
-
-    valid = valid_ratings(spark, data_dir).drop("date")
-    ranked = running_total(valid, ["user_id"], ["rated_at", "src_file", "line_no"],
-                           out_col="_pos", total_col="_n")
-    cut = F.floor(F.col("_n") * F.lit(1.0 - test_fraction))
-    return ranked.select(
-        "src_file", "line_no", "user_id", "movie_id", "rating", "rated_at",
-        F.when(F.col("_pos") > cut, F.lit("test")).otherwise(F.lit("train")).alias("split"))
+    order = ["rated_at", "src_file", "line_no", "movie_id", "rating"]
+    day = F.to_date("rated_at")
+    user = Window.partitionBy("user_id")
+    days = (ratings.groupBy("user_id", day.alias("day")).agg(F.count("*").alias("n"))
+            .withColumn("until", F.sum("n").over(user.orderBy("day")))
+            .withColumn("train", F.floor(F.sum("n").over(user) * F.lit(1.0 - test_fraction)))
+            .where((F.col("until") > F.col("train")) & (F.col("until") - F.col("n") <= F.col("train")))
+            .select("user_id", "day", (F.col("train") - F.col("until") + F.col("n") + 1).alias("place")))
+    first = (ratings.withColumn("day", day).join(days, ["user_id", "day"])
+             .withColumn("rank", F.row_number().over(user.orderBy(*order)))
+             .where("rank = place").select("user_id", F.struct(*order).alias("first_test")))
+    is_test = F.struct(*order) >= F.col("first_test")
+    return (ratings.join(first, "user_id", "left")
+            .withColumn("split", F.when(is_test, "test").otherwise("train")).drop("first_test"))
+
+
+def ratings_time_split(spark: SparkSession, data_dir: str,
+                       test_fraction: float = 0.2) -> DataFrame:
+    """All valid ratings, each user's latest ``test_fraction`` marked ``test``, the rest ``train``."""
+    valid = stage(valid_ratings(spark, data_dir).drop("date"), "valid-ratings")
+    return split_by_time(valid, test_fraction).select(
+        "src_file", "line_no", "user_id", "movie_id", "rating", "rated_at", "split")
 
 
 def catalog_current(catalog: DataFrame) -> DataFrame:

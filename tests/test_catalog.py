@@ -44,3 +44,18 @@ def test_history_in_batches_closes_versions(spark, odd):
     assert sorted(rows_of_spark(result)) == once
     current = result.groupBy("movie_id").agg(F.count_if("is_current").alias("n"))
     assert current.where("n != 1").count() == 0
+
+
+def test_a_second_run_continues_the_first(spark, odd, tmp_path):
+    folder = tmp_path / "movie_catalog.parquet"
+    first, *_, last = _batches(spark, odd)
+    first.write.parquet(str(folder / "batch=1"))
+    C.catalog_upsert(spark, str(tmp_path))
+    C.catalog_history(spark, str(tmp_path))
+    folder.rename(tmp_path / "delivered")
+    last.write.parquet(str(folder / "batch=2"))
+    both = first.unionByName(last)
+    assert sorted(rows_of_spark(C.catalog_upsert(spark, str(tmp_path)))) == sorted(
+        rows_of_spark(C.merge_current(spark, both, "dim_test_runs")))
+    assert sorted(rows_of_spark(C.catalog_history(spark, str(tmp_path)))) == sorted(
+        rows_of_spark(C.merge_history(spark, both, "history_test_runs")))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabulon.operators.ranking import running_total, top_k
+from tabulon.operators.ranking import top_k
 
 
 def _rows_with_hot_group(seed, n=3000):
@@ -49,26 +49,18 @@ def test_global_top_k_without_groups(spark):
     assert got == [(k + 1, r[0]) for k, r in enumerate(ordered)]
 
 
-@pytest.mark.parametrize("partitions", [1, 5, 23])
-def test_running_total_matches_row_number_with_hot_group(spark, partitions):
-    rows = _rows_with_hot_group(4)
-    df = spark.createDataFrame(rows, "id long, g int, score int")
-    got = running_total(df, ["g"], ["score", "id"], out_col="pos", total_col="n",
-                        partitions=partitions)
-    w = Window.partitionBy("g").orderBy("score", "id")
-    expected = df.select("id", F.row_number().over(w).alias("pos"),
-                         F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"))
-    assert sorted((r.id, r.pos, r.n) for r in got.select("id", "pos", "n").collect()) == \
-        sorted((r.id, r.pos, r.n) for r in expected.collect())
-
-
-def test_running_total_sums_values_and_keeps_null_groups(spark):
-    rows = [(1, None, 5), (2, None, 7), (3, 1, 2), (4, 1, 3), (5, 1, 4)]
-    df = spark.createDataFrame(rows, "id long, g int, v int")
-    got = {r.id: (r.s, r.t) for r in
-           running_total(df, ["g"], ["id"], value=F.col("v"), out_col="s", total_col="t",
-                         partitions=3).collect()}
-    assert got == {1: (5, 12), 2: (12, 12), 3: (2, 9), 4: (5, 9), 5: (9, 9)}
+@pytest.mark.parametrize("fraction", [0.0, 0.2, 0.5, 1.0])
+def test_time_split_matches_row_number_with_a_very_active_user(spark, fraction):
+    from tabulon.plans.ratings import split_by_time
+    rows = spark.range(5_000).selectExpr(
+        "if(id % 3 > 0, 1, id % 40) AS user_id", "timestamp_seconds(1700000000 + id * 7919 % 300000) AS rated_at",
+        "'f' AS src_file", "id AS line_no", "id % 11 AS movie_id", "1 AS rating")
+    w = Window.partitionBy("user_id")
+    place = F.row_number().over(w.orderBy("rated_at", "src_file", "line_no"))
+    late = place > F.floor(F.count("*").over(w) * F.lit(1 - fraction))
+    expected = rows.select("line_no", F.when(late, "test").otherwise("train").alias("split"))
+    got = split_by_time(rows, fraction).select("line_no", "split")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_sessions_split_on_gaps_and_share_equal_times(spark, tmp_path):
