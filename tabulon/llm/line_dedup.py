@@ -1,4 +1,4 @@
-"""Removal of site boilerplate: lines that a large share of a site's pages carry.
+"""Removal of site boilerplate: lines that a site repeats on a notable share of its pages.
 
 A menu, footer or notice is common on its own site and rare elsewhere, so its frequency is
 measured against the site's page count, not against the whole corpus. Pages of a site with the
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..session import stage
 
-MAX_RATIO = 0.05
+#: Text that isn't copied from page to page hardly ever repeats a line on so many pages.
+MAX_RATIO = 0.002
 MIN_PAGES = 5
 
 

@@ -13,7 +13,7 @@ from . import toxicity as toxic
 
 
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than a twentieth of its
+    """Every document without the lines that its source repeats on more than one in 500 of its
     distinct pages: ``doc_id``, ``text`` and the number of lines cut."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text",
                                                            F.col("text").alias("before"))

@@ -29,6 +29,13 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[20] == "menu\nother 0"  # rare on its own site
 
 
+def test_lines_on_a_hundredth_of_the_pages_are_boilerplate(spark):
+    docs = frame(spark, [f"own line {i}" + "\nfollow us" * (i % 100 == 0) + "\nsaid five times" * (i % 600 == 1) for i in range(3000)])
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert [i for i, text in got.items() if "follow us" in text] == [0]
+    assert sum("said five times" in text for text in got.values()) == 5
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     docs = frame(spark, ["the same page\nwith two lines"] * 50 + [f"page {i}" for i in range(50)])
     assert all("two lines" in r.text for r in line_dedup.drop_boilerplate(docs).where("doc_id < 50").collect())
