@@ -7,6 +7,10 @@ say nothing about a text and never count. Features go into a Bloom filter, and a
 followed by the next. Two digests are as alike as the bits that their filters share, less those
 they would share by chance.
 
+A short or monotonous text has hardly any such feature. Every digest therefore starts with one more
+filter, a sample of the text's windows of 8 bytes. Two digests are compared by both kinds, and the
+kind that finds more in common counts.
+
 Texts are worked on many at a time, as one array with gaps between them, and a text's digest
 doesn't depend on its neighbours.
 """
@@ -19,7 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,8 @@ LEVELS = int(TERM[WINDOW]) + 1
 DULL = int(0.6 * TERM[WINDOW])
 #: Bytes worked on at a time; a longer text is worked on alone.
 PORTION = 1 << 18
-FEW = 4
+#: Bytes of a window in the sample.
+SHORT = 8
 #: Rows worked on at a time.
 SLICE = 256
 
@@ -109,24 +113,52 @@ def _hashes(windows: np.ndarray) -> np.ndarray:
     return found
 
 
-def _filters(features: np.ndarray) -> bytes:
-    """The chain of Bloom filters that holds the features in order."""
-    chain = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BYTES * 8), np.uint8)
-    link = np.arange(len(features)) // FILTER_FEATURES
+def _filters(features: np.ndarray, link: np.ndarray, links: int) -> np.ndarray:
+    """A row per Bloom filter; ``link`` names the filter that holds each feature."""
+    chain = np.zeros((links, FILTER_BYTES * 8), np.uint8)
     for k in range(HASHES):
         chain[link, features >> np.uint64(11 * k) & np.uint64(2047)] = 1
-    return np.packbits(chain, axis=1).tobytes()
+    return np.packbits(chain, axis=1)
 
 
-def digests(texts: list[str | None], ranks: np.ndarray) -> list[str]:
-    """The digest of each text in base 64; nothing for an empty one.
+def _chain(features: np.ndarray) -> bytes:
+    """The filters that hold the features in order, each as many as fit."""
+    return _filters(features, np.arange(len(features)) // FILTER_FEATURES, -(-len(features) // FILTER_FEATURES)).tobytes()
+
+
+def _smallest(hashes: np.ndarray) -> np.ndarray:
+    """The distinct smallest hashes that fit in a filter; sorting is much faster than np.unique."""
+    ordered = np.sort(hashes)
+    return ordered[np.diff(ordered, prepend=~ordered[:1]) != 0][:FILTER_FEATURES]
+
 
-    Texts with hardly any feature are too short for this. All their windows of 8 bytes are
-    taken instead, or the text as a whole if it is even shorter.
+def _samples(data: np.ndarray, starts: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """A filter for each text with its distinct 8-byte windows of smallest hash.
+
+    Windows reach into the gaps around a text, so that even a single byte has some.
     """
+    windows, found = np.empty(len(data) - SHORT + 1, np.uint64), []
+    for shift in range(SHORT):
+        windows[shift::SHORT] = data[shift:len(data) - (len(data) - shift) % SHORT].view("<u8")
+    hashes = _hashes(windows[:, None].view(np.uint8))
+    for start, size in zip(starts.tolist(), sizes, strict=True):
+        own = hashes[start - SHORT + 1:start + size]
+        small = own[own < np.uint64((1 << 64) // max(2, len(own) // (8 * FILTER_FEATURES)))]
+        least = _smallest(small)
+        if len(least) < FILTER_FEATURES:
+            least = _smallest(own)
+        found.append(least)
+    # Small hashes have leading zeros in common; hashed again, they spread over the filter.
+    spread = _hashes(np.concatenate(found)[:, None].view(np.uint8))
+    return _filters(spread, np.repeat(np.arange(len(found)), [len(x) for x in found]), len(found))
+
+
+def digests(texts: list[str | None], ranks: np.ndarray) -> list[str]:
+    """The digest of each text in base 64; nothing for an empty one."""
     coded, found = [(t or "").encode() for t in texts], [b""] * len(texts)
     for part in _portions(coded):
         data, starts, inside = _laid_out([coded[i] for i in part])
+        samples = _samples(data, starts, [len(coded[i]) for i in part])
         levels, places = entropy_levels(data), np.arange(len(inside))
         order = np.where(inside, ranks[levels], LEVELS) * len(data) + places
         rarest = order
@@ -137,12 +169,8 @@ def digests(texts: list[str | None], ranks: np.ndarray) -> list[str]:
         features = _hashes(np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen])
         bounds = np.append(np.searchsorted(chosen, starts), len(chosen))
         for k, i in enumerate(part):
-            own, text = features[bounds[k]:bounds[k + 1]], coded[i]
-            if len(own) < FEW and len(text) >= 8:
-                own = _hashes(np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), 8))
-            elif len(own) < FEW and text:
-                own = np.array([xxhash.xxh64_intdigest(text)], np.uint64)
-            found[i] = _filters(own)
+            if coded[i]:
+                found[i] = samples[k].tobytes() + _chain(features[bounds[k]:bounds[k + 1]])
     return [base64.b64encode(x).decode() for x in found]
 
 
@@ -186,7 +214,8 @@ def digest_likeness(a: str | None, b: str | None) -> float:
     if not a or not b:
         return 0.0
     a, b = (np.frombuffer(base64.b64decode(x), np.uint8).reshape(-1, FILTER_BYTES) for x in (a, b))
-    return (_shares(a, b) + _shares(b, a)) / 2
+    kinds = [(a[:1], b[:1])] + [(a[1:], b[1:])] * (min(len(a), len(b)) > 1)
+    return max((_shares(x, y) + _shares(y, x)) / 2 for x, y in kinds)
 
 
 def likeness(a: str, b: str) -> Column:

@@ -165,6 +165,17 @@ def test_digests_don_t_depend_on_neighbours():
     assert digests.digest_likeness("", "") == 1 and digests.digest_likeness("", together[0]) == 0
 
 
+def test_short_texts_are_alike_whatever_their_length():
+    random.seed(5)
+    ranks = digests.rarity_ranks(np.arange(digests.LEVELS)[::-1])
+    for size in range(60, 400, 4):
+        text, other = (" ".join("".join(random.choices("abcdefghijklmnop", k=6)) for _ in range(60))[:size] for _ in range(2))
+        own, edited, cut, unlike = digests.digests([text, text[:size // 2] + other[size // 2:], text[:-size // 4], other], ranks)
+        assert digests.digest_likeness(own, edited) > 0.2 and digests.digest_likeness(own, cut) > 0.4
+        assert digests.digest_likeness(own, unlike) < 0.2
+    assert digests.digest_likeness(*digests.digests(["1234567", "12345678"], ranks)) > 0.3
+
+
 def test_entropy_levels_match_plain_counts():
     data = np.frombuffer(os.urandom(200) + b"abab" * 30, np.uint8)
     plain = [sum(digests.TERM[n] for n in np.bincount(data[i:i + digests.WINDOW]).tolist()) for i in range(len(data) - digests.WINDOW + 1)]
