@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -163,6 +164,20 @@ def links(values: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> Da
             .mapInArrow(lambda batches: _compare(batches, max_bits), "a bigint, b bigint"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, max_bits: int) -> DataFrame:
+    """``near_duplicates`` with ``first_fp``, the fingerprint of the group's first document."""
+    prints = stage(fingerprints(docs, doc_id, text, shingle), "fingerprints")
+    values = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    labels = component_labels(stage(links(values, max_bits), "fingerprint-links"))
+    grouped = values.join(labels, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("label", "fp").alias("label"))
+    firsts = grouped.groupBy("label").agg(
+        F.min("first").alias("component_id"),
+        F.min(F.when(F.col("first").isNotNull(), F.struct("first", "fp")))["fp"].alias("first_fp"))
+    named = grouped.join(firsts, "label").select(F.col("fp").alias("value"), "component_id", "first_fp")
+    return prints.join(named, F.col("fp") == F.col("value"), "left").drop("value")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fp, component_id``: a row per document, with the smallest id of its group.
@@ -170,29 +185,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Null and empty texts share the fingerprint 0, which is linked like any other. Rows without
     an id get a fingerprint and count in their group; a group of only such rows has no id.
     """
-    prints = stage(fingerprints(docs, doc_id, text, shingle), "fingerprints")
-    values = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    labels = component_labels(stage(links(values, max_bits), "fingerprint-links"))
-    grouped = values.join(labels, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("label", "fp").alias("label"))
-    firsts = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = grouped.join(firsts, "label").select(F.col("fp").alias("value"), "component_id")
-    return prints.join(named, F.col("fp") == F.col("value"), "left").drop("value")
+    return _grouped(docs, doc_id, text, shingle, max_bits).drop("first_fp")
 
 
 def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates.
 
-    Rows that repeat an id and its text count once. Rows without an id can't be told apart by a
-    group's name and all stay.
+    An id that occurs with different texts is judged text by text. Rows that repeat an id and its
+    fingerprint count once. Rows without an id can't be told apart by a group's name and all stay.
     """
-    found = stage(near_duplicates(docs, doc_id, text, shingle, max_bits), "near-duplicates")
-    later = found.where("doc_id != component_id").select(F.col("doc_id").alias("later")).distinct()
-    often = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("often")).count().where("count > 1")
-    left = docs.join(stage(later, "later-duplicates"), F.col(doc_id) == F.col("later"), "left_anti")
-    often = stage(often.select("often"), "repeated-ids")
+    found = stage(_grouped(docs, doc_id, text, shingle, max_bits), "near-duplicates")
+    first = (F.col("doc_id") == F.col("component_id")) & (F.col("fp") == F.col("first_fp"))
+    ids = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.max(first).alias("stays"))
+    later = stage(ids.where("NOT stays").select(F.col("doc_id").alias("later")), "later-duplicates")
+    often = stage(ids.where("stays AND n > 1").select(F.col("doc_id").alias("often")), "repeated-ids")
+    left = docs.join(later, F.col(doc_id) == F.col("later"), "left_anti")
     if often.isEmpty():
         return left
+
+    @F.pandas_udf("bigint")
+    def signed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], "<u8").view("<i8"))
+
+    repeated = left.join(often, F.col(doc_id) == F.col("often"), "left_semi").select(
+        F.struct("*").alias("row"), F.col(doc_id).cast("bigint").alias("id"),
+        signed(F.col(text).cast("string")).alias("print"))
+    firsts = found.where(first).select(F.col("doc_id").alias("id"), F.col("fp").alias("print"))
     return left.join(often, F.col(doc_id) == F.col("often"), "left_anti").union(
-        left.join(often, F.col(doc_id) == F.col("often"), "left_semi").dropDuplicates([doc_id, text]))
+        repeated.join(firsts, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]).select("row.*"))

@@ -73,6 +73,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "8", "None"]
 
 
+def test_an_id_with_two_texts_is_judged_text_by_text(spark):
+    docs = spark.createDataFrame([(3, "a b c d", "x"), (7, "A b c d", "x"), (7, "other words here", "x"), (9, "Other words here", "x"),
+                                  (5, "one more text", "x"), (5, "quite another thing", "x"), (5, "One more text", "x")],
+                                 "doc_id bigint, text string, fp string")
+    kept = sorted((r.doc_id, r.text.lower()) for r in simhash.first_of_groups(docs).collect())
+    assert kept == [(3, "a b c d"), (5, "one more text"), (5, "quite another thing"), (7, "other words here")]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
     assert {r.label for r in component_labels(links).collect()} == {0}
