@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path, stage
 from ..sources.tables import read_table
-from . import line_dedup, mixing, packing, personal_data, quality, simhash, token_files, warc
+from . import (clustering, exact_dedup, fill_in_middle, line_dedup, mixing, packing, personal_data, quality, simhash,
+               token_files, warc)
 from . import toxicity as toxic
+from .words import text_or_empty
 
 
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +96,33 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal_data.describe(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         personal_data.describe(F.concat("base", "added")).alias("spans"),
         F.size("added").cast("bigint").alias("n_added"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding after five rounds of k-means with 40 centroids, how far it
+    lies from its centroid, and the sums of these distances."""
+    found, centroids = clustering.clusters(read_table(spark, data_dir, "embeddings"))
+    found = stage(found, "clusters")
+    # One row per centroid, so these tables stay small whatever the number of vectors.
+    spread = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    about = [(k, own, sum(spread.values()), clustering.centroid_checksum(centroids[k])) for k, own in spread.items()]
+    named = spark.createDataFrame(about, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.withColumnRenamed("id", "vec_id").join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the id that stays of all documents with the same text, white space aside."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(exact_dedup.single_spaced(
+        text_or_empty("text")).cast("binary"), 256).alias("text_sha256"))
+    return exact_dedup.exact_duplicates(docs).select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents rearranged to prefix, suffix and middle, with checksums of the result and of
+    the text that is restored from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    checksum = lambda c: F.sha2(c.cast("binary"), 256)
+    return found.select(
+        "row.doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output")).alias("output_sha256"),
+        checksum(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
