@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.temporal import with_intervals
 from ..session import fresh_path
 from ..sources.sinks import qualified
 from ..sources.tables import MOVIE_CATALOG, read_table
@@ -71,8 +72,7 @@ def versions_with_intervals(versions: DataFrame) -> DataFrame:
     """
     distinct = versions.groupBy("movie_id", "valid_from").agg(
         F.first("title").alias("title"), F.first("genres").alias("genres"))
-    nxt = F.lead("valid_from").over(Window.partitionBy("movie_id").orderBy("valid_from"))
-    return (distinct.withColumn("valid_to", nxt)
+    return (with_intervals(distinct, "movie_id", "valid_from")
             .withColumn("is_current", F.col("valid_to").isNull())
             .select(*HISTORY_COLUMNS))
 

@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 
 from ..functions.time import year_of
 from ..operators.relational import first_rows, join_using
+from ..operators.temporal import join_in_force
 from ..sources.sinks import publish_table, publish_view
 from ..sources.tables import MOVIE_CATALOG, RATING_LINES, read_table
 from ..sources.text import inline_table
 from ..session import fresh_path, stage
 from . import ratings_parse as rp
+from .catalog import catalog_history
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,3 +436,38 @@ def rating_feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame
         *[F.count_if(F.col("reason") == r).alias(f"{r}_lines") for r in rp.REASONS])
     return delivered.join(reasons, "delivery_date", "inner")
 
+
+# ---------------------------------------------------------------------------
+# Ratings over time
+
+
+def ratings_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid rating with the title and genres that its movie's catalog record had when the
+    rating was given.
+
+    Reads the maintained version history, so catalog changes never alter what earlier ratings
+    show. Ratings of unknown movies, or from before a movie's first version, keep null columns.
+    """
+    ratings = valid_ratings(spark, data_dir).drop("date")
+    return join_in_force(ratings, catalog_history(spark, data_dir), "movie_id", "rated_at",
+                         ["title", "genres", "valid_from"])
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users grouped by the month of their first rating: how many rated in each later month.
+
+    Each user's active months are gathered once (a user has at most as many as the feed spans),
+    which gives both the cohort and the months to count. Ratings are shuffled as one set of months per task
+    and user.
+    """
+    month = F.year("date") * 12 + F.month("date") - 1
+    users = valid_ratings(spark, data_dir).groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    active = users.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    # Everybody is active in the month that starts their cohort.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("first"))
+    return counts.withColumn("cohort_users", size).select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        "months_later", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retained"))

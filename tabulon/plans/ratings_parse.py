@@ -33,7 +33,7 @@ RATINGS_FILE_SCHEMA = T.StructType([
     T.StructField("_c3", T.StringType()),
 ])
 
-# Declared schema of a typed rating; the epoch field is held as BIGINT until converted.
+# Declared schema of a typed rating: what each field of a line becomes, in their order.
 RATINGS_SCHEMA = T.StructType([
     T.StructField("user_id", T.IntegerType()),
     T.StructField("movie_id", T.IntegerType()),
@@ -68,22 +68,28 @@ def split_positional(df: DataFrame, line: str = "line", sep: str = "\t",
 def apply_ratings_schema(positional: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type positional text fields by the declared ratings schema (lenient), carrying the
     ``keep`` columns along in front."""
-    return positional.select(
-        *keep,
-        parse_whole_number(F.col("_c0"), T.IntegerType()).alias("user_id"),
-        parse_whole_number(F.col("_c1"), T.IntegerType()).alias("movie_id"),
-        parse_whole_number(F.col("_c2"), T.IntegerType()).alias("rating"),
-        epoch_to_date(parse_whole_number(F.col("_c3"), T.LongType())).alias("date"),
-    )
+    def typed(text: str, field: T.StructField) -> Column:
+        if field.dataType == T.DateType():
+            return epoch_to_date(parse_whole_number(F.col(text), T.LongType()))
+        return parse_whole_number(F.col(text), field.dataType)
+
+    return positional.select(*keep, *[
+        typed(text, field).alias(field.name)
+        for text, field in zip(RATINGS_FILE_SCHEMA.names, RATINGS_SCHEMA.fields, strict=True)])
+
+
+def not_blank(line: str = "line") -> Column:
+    """True for a line that holds more than spaces, tabs and carriage returns."""
+    return strip_blanks(F.col(line)) != F.lit("")
 
 
 def parse_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lenient typing of rating lines: ``user_id, movie_id, rating, date``, unsorted.
 
-    Empty lines give no row; missing fields are null, fields beyond the fourth ignored.
+    Blank lines give no row; missing fields are null, fields beyond the fourth ignored.
     ``keep`` names line columns (src_file, line_no) to carry along in front.
     """
-    nonempty = distinct_lines(lines).where(F.col("line") != F.lit(""))
+    nonempty = distinct_lines(lines).where(not_blank())
     return apply_ratings_schema(split_positional(nonempty, keep=keep), keep)
 
 
@@ -140,7 +146,7 @@ def strict_rating_rows(lines: DataFrame) -> DataFrame:
     Each of the first four fields is cast with ANSI semantics, which raise
     ``CAST_INVALID_INPUT`` (or an overflow error) on the first bad value.
     """
-    nonempty = distinct_lines(lines).where(F.col("line") != F.lit(""))
+    nonempty = distinct_lines(lines).where(not_blank())
     fields = split_positional(nonempty)
     # A missing field has no text to convert; ANSI cast of NULL would pass silently.
     checked = [F.when(F.col(f"_c{i}").isNull(),

@@ -7,9 +7,10 @@ name returns. The test suite runs both and compares them; the Spark jobs do not
 _TAB = "chr(9)"
 _BLANKS = "' ' || chr(9) || chr(13)"
 
-# Lenient typing of each distinct non-empty line.
+# Lenient typing of each distinct line that isn't blank.
 PARSED_RATINGS_SQL = f"""
-WITH lines AS (SELECT DISTINCT src_file, line_no, line FROM rating_lines WHERE line <> ''),
+WITH lines AS (SELECT DISTINCT src_file, line_no, line FROM rating_lines
+               WHERE trim(line, {_BLANKS}) <> ''),
 fields AS (
   SELECT trim(string_split(line, {_TAB})[1], {_BLANKS}) AS f1,
          trim(string_split(line, {_TAB})[2], {_BLANKS}) AS f2,
@@ -248,3 +249,20 @@ SELECT d.delivery_date, CAST(delivered_lines AS BIGINT) AS delivered_lines,
        empty_lines, field_count_lines, not_integer_lines, out_of_range_lines
 FROM d JOIN r ON d.delivery_date = r.delivery_date
 """
+
+RATINGS_CATALOG_AS_OF_SQL = f"""
+SELECT v.src_file, v.line_no, v.user_id, v.movie_id, v.rating, v.rated_at,
+       c.title, c.genres, c.updated_at AS valid_from
+FROM ({RATINGS_VALIDATE_SQL}) v
+ASOF LEFT JOIN (SELECT DISTINCT movie_id, title, genres, updated_at::TIMESTAMPTZ AS updated_at FROM movie_catalog) c
+  ON v.movie_id = c.movie_id AND v.rated_at >= c.updated_at
+"""
+
+USER_COHORT_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, date_trunc('month', date)::DATE AS month FROM ({RATINGS_VALIDATE_SQL})),
+u AS (SELECT user_id, min(month) AS cohort_month FROM v GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM u GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       cohort_users, count(*) AS active_users, count(*) / cohort_users AS retained
+FROM v JOIN u USING (user_id) JOIN n USING (cohort_month) GROUP BY 1, 2, 3
+"""

@@ -111,7 +111,7 @@ def maintain_yearly_title_rating(spark: SparkSession, source_dir: str, titles: D
     and summed per (year, title); each batch appends the groups it changed.
     """
     lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
-    unseen = lines.dropDuplicates(rp.LINE_KEYS).where(F.col("line") != F.lit(""))
+    unseen = lines.dropDuplicates(rp.LINE_KEYS).where(rp.not_blank())
     typed = rp.apply_ratings_schema(rp.split_positional(unseen))
     joined = typed.join(titles, "movie_id", "inner")
     sums = joined.groupBy(year_of("date").alias("year"), "movie_title").agg(

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.operators.temporal import join_in_force, with_intervals
 from tabulon.plans import ratings as R
 from tabulon.plans import ratings_parse as rp
 from tabulon.plans import ratings_sql as S
@@ -35,6 +36,8 @@ CASES = [
     (R.genre_year_rating, S.GENRE_YEAR_RATING_SQL),
     (R.release_year_rating, S.RELEASE_YEAR_RATING_SQL),
     (R.rating_feed_delivery_report, S.RATING_FEED_DELIVERY_REPORT_SQL),
+    (R.ratings_catalog_as_of, S.RATINGS_CATALOG_AS_OF_SQL),
+    (R.user_cohort_retention, S.USER_COHORT_RETENTION_SQL),
 ]
 
 
@@ -172,3 +175,29 @@ def test_approx_movie_median_rank_bound(spark, request, data):
         assert m in values
         assert sum(v < m for v in values) <= 0.51 * n
         assert sum(v <= m for v in values) >= 0.49 * n
+
+
+def test_blank_lines_give_no_row(spark):
+    lines = spark.createDataFrame(
+        [("f", i, line) for i, line in enumerate(["", "\r", " \t \r", "\t\t\t", "x", " 1\t2\t3\t4\r"])],
+        "src_file string, line_no long, line string")
+    got = [(r.user_id, r.movie_id, r.rating) for r in rp.load_ratings(lines).collect()]
+    assert got == [(None, None, None), (1, 2, 3)]
+
+
+def test_version_issued_at_the_same_second_is_in_force(spark):
+    moment = lambda s: dt.datetime(2024, 1, 1, 0, 0, s)
+    # The keys clash with the helper's own column names on purpose.
+    events = spark.createDataFrame([(k, 1, moment(s)) for k, s in enumerate([4, 5, 9, 10, 11])] + [(5, 2, moment(5)), (6, None, moment(5)), (7, 1, None)],
+                                   "valid_to int, movie int, at timestamp")
+    versions = spark.createDataFrame([(1, "old", moment(5)), (1, "new", moment(10))], "movie int, title string, valid_from timestamp")
+    found = join_in_force(events, with_intervals(versions, "movie", "valid_from"), "movie", "at", ["title"])
+    assert sorted((r.valid_to, r.title) for r in found.collect()) == [
+        (0, None), (1, "old"), (2, "old"), (3, "new"), (4, "new"), (5, None), (6, None), (7, None)]
+
+
+def test_everyone_is_active_in_their_first_month(spark, sf001):
+    rows = R.user_cohort_retention(spark, sf001).collect()
+    first = [r for r in rows if r.months_later == 0]
+    assert all(r.active_users == r.cohort_users for r in first)
+    assert sum(r.cohort_users for r in first) == R.valid_ratings(spark, sf001).select("user_id").distinct().count()
