@@ -1,0 +1,58 @@
+"""Additive offsets of two kinds of things, such as the habits of raters and the standing of films.
+
+A value of row (u, m) is explained as ``mean + a[u] + b[m]``. The offsets minimise the squared errors of
+all rows plus a penalty times their own squares, which has exactly one solution. For given ``b`` the
+best ``a`` is known at once, so only ``b`` has to be found. Its equations are solved by conjugate
+gradients: each round sums over the rows twice, once for each ``u`` and once for each ``m``, and only
+four sums reach the driver.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..session import stage
+
+
+def _sum_over(rows: DataFrame, of: str, by: str, values: DataFrame, value: str, total: str) -> DataFrame:
+    """``by, total``: per ``by`` the sum over its rows of the ``value`` that ``values`` has for ``of``."""
+    return rows.join(values.select(of, value), of).groupBy(by).agg(F.sum(value).alias(total))
+
+
+def fit_offsets(rows: DataFrame, u: str, m: str, value: str, penalty: float = 5.0,
+                error: float = 1e-4) -> tuple[float, DataFrame]:
+    """The mean of all values, and ``m, rows, average, offset``: one row for each ``m``.
+
+    Rows must be unique per (u, m). Offsets are at most ``error`` from the exact solution: the equations'
+    smallest eigenvalue is at least ``penalty``, so the size of what remains unexplained bounds
+    the error, and rounds go on until that is small enough.
+    """
+    rows = stage(rows.select(F.col(u).alias("u"), F.col(m).alias("m"), F.col(value).cast("double").alias("value")), "offset-rows")
+    mean = rows.agg(F.avg("value")).first()[0] or 0.0
+    of_u = stage(rows.groupBy("u").agg(F.count("*").alias("n"), F.sum(F.col("value") - mean).alias("total")), "offset-users")
+    share = F.col("t") / (F.col("n") + penalty)
+
+    def through_u(per_u: DataFrame, column: Column) -> DataFrame:
+        """Per m, the sum over its rows of what falls to their u."""
+        return _sum_over(rows, "u", "m", per_u.select("u", column.alias("part")), "part", "s")
+
+    # What each m's rows hold beyond the mean and their u's own best offset.
+    own = rows.groupBy("m").agg(F.count("*").alias("n"), F.avg("value").alias("average"), F.sum(F.col("value") - mean).alias("total"))
+    of_m = stage(own.join(through_u(of_u.withColumnRenamed("total", "t"), share), "m").select(
+        "m", "n", "average", F.lit(0.0).alias("x"), (F.col("total") - F.col("s")).alias("r")), "offset-items")
+    scaled = F.col("r") / (F.col("n") + penalty)
+    state = stage(of_m.withColumn("p", scaled), "offset-state")
+    left, step = state.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * scaled)).first()
+    while left and math.sqrt(left) > error * penalty:
+        totals = _sum_over(rows, "m", "u", state, "p", "t").join(of_u.select("u", "n"), "u")
+        q = (F.col("n") + penalty) * F.col("p") - F.col("s")
+        applied = stage(state.join(through_u(totals, share), "m").withColumn("q", q).drop("s"), "offset-step")
+        length = step / applied.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        moved = applied.withColumns({"x": F.col("x") + length * F.col("p"), "r": F.col("r") - length * F.col("q")})
+        left, next_step = moved.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * scaled)).first()
+        state = stage(moved.withColumn("p", scaled + next_step / step * F.col("p")).drop("q"), "offset-state")
+        step = next_step
+    return mean, state.select(F.col("m").alias(m), F.col("n").alias("rows"), "average", F.col("x").alias("offset"))

@@ -31,9 +31,9 @@ FROM j
 
 # De-duplicated records parsed into user, ts and ips (each NULL unless of the right type).
 _PARSED = f"""
-WITH d AS (SELECT DISTINCT topic, topic_partition, msg_offset, value FROM broker_messages),
-j AS (SELECT topic, topic_partition, msg_offset, {_VALID} AS jv FROM d)
-SELECT topic, topic_partition, msg_offset,
+WITH d AS (SELECT DISTINCT topic, topic_partition, msg_offset, broker_ts, value FROM broker_messages),
+j AS (SELECT topic, topic_partition, msg_offset, broker_ts, {_VALID} AS jv FROM d)
+SELECT topic, topic_partition, msg_offset, broker_ts, coalesce(json_type(jv) <> 'OBJECT', true) AS corrupt,
   CASE WHEN json_type(jv) = 'OBJECT' AND json_type(jv, '$.user') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(json_extract_string(jv, '$.user') AS BIGINT) END AS user,
   CASE WHEN json_type(jv) = 'OBJECT' AND json_type(jv, '$.ts') IN ('BIGINT', 'UBIGINT')
@@ -43,6 +43,10 @@ SELECT topic, topic_partition, msg_offset,
 FROM j
 """
 
+MESSAGES_INGEST_SQL = f"""
+SELECT topic, topic_partition, msg_offset, broker_ts, user, ips, ts FROM ({_PARSED}) WHERE NOT corrupt
+"""
+
 
 def _addresses(where: str) -> str:
     return f"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import year_of
+from ..operators.offsets import fit_offsets
 from ..operators.relational import first_rows, join_using
 from ..operators.temporal import join_in_force
 from ..sources.sinks import publish_table, publish_view
@@ -471,3 +472,14 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
         "months_later", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retained"))
+
+
+def movie_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean rating next to a score free of its raters' habits.
+
+    Every user and every movie gets an offset from the overall mean, fitted together over each user's latest
+    ratings. Movies with few ratings stay near the mean.
+    """
+    mean, movies = fit_offsets(user_movie_latest(spark, data_dir), "user_id", "movie_id", "rating")
+    return movies.select("movie_id", F.col("rows").alias("ratings"), F.col("average").alias("average_rating"),
+                         (F.lit(mean) + F.col("offset")).alias("adjusted_rating"))

@@ -10,18 +10,22 @@ Two sink shapes are used, and neither deletes or rewrites earlier output:
   still yields one row per key.
 
 Progress and operator state live in the checkpoint folder, so a restarted job resumes
-where it stopped.
+where it stopped. ``job_folder`` names a lasting folder for each job and input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+
+from ..session import work_root
+from ..sources.sinks import qualified
 
 BATCH_COLUMN = "_batch_id"
 
@@ -45,8 +49,29 @@ def table_stream(spark: SparkSession, directory: str, pattern: str, schema: T.St
     return reader.parquet(directory)
 
 
-def run_available(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` run to finish, raising its error if it failed."""
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The shared folder that keeps a job's progress on one source from run to run."""
+    return f"{work_root(spark)}/streams/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything available, then stop; raises the stream's error if it failed.
+
+    Identities seen so far may outgrow memory, so state is kept in RocksDB unless the session names
+    another store. A stream takes its settings when it starts.
+    """
+    unset = not spark.conf.get(STATE_STORE, "")
+    if unset:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -57,22 +82,39 @@ def append_files(stream: DataFrame, path: str, checkpoint: str,
     """Append the stream's rows to Parquet files at ``path`` (exactly once), processing
     everything available and then stopping."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+              .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_available(writer.start())
+    run_available(stream.sparkSession, writer)
 
 
-def maintain_aggregate(aggregated: DataFrame, path: str, checkpoint: str) -> None:
-    """Keep the changed rows of a streaming aggregation at ``path``, tagged by batch."""
+def append_tables(records: DataFrame, root: str, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Append the rows of one stream to several catalog tables, each row exactly once.
+
+    The stream is worked on once and stored under ``root``. Every table then follows that stored
+    stream with a checkpoint of its own, taking the rows and columns that its function selects. Wherever a
+    run breaks off, the next one with the same ``root`` goes on from there. The tables are external ones
+    that read only what the streams have committed.
+    """
+    spark = records.sparkSession
+    append_files(records, f"{root}/records", f"{root}/checkpoints/records")
+    for name, select in tables.items():
+        # Blank columns for rows of the other tables cost next to nothing in Parquet.
+        stored = spark.readStream.schema(records.schema).parquet(f"{root}/records")
+        append_files(select(stored), f"{root}/{name}", f"{root}/checkpoints/{name}")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
+        spark.sql(f"CREATE TABLE {qualified(name)} USING parquet LOCATION '{root}/{name}'")
+
+
+def maintain_aggregate(aggregated: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
+    """Keep the changed rows of a streaming aggregation at ``path``, tagged by batch; in ``complete``
+    mode every batch leaves the full result there."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
             .write.mode("append").parquet(path)
 
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_available(query)
+    run_available(aggregated.sparkSession, aggregated.writeStream.outputMode(mode).foreachBatch(write)
+                  .option("checkpointLocation", checkpoint))
 
 
 def current_aggregate(spark: SparkSession, path: str, keys: Sequence[str],

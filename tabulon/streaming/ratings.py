@@ -8,91 +8,51 @@ live in the checkpoint folder, which is the only thing a restarted job needs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import epoch_to_date, epoch_to_timestamp, year_of
 from ..plans import ratings_parse as rp
-from ..session import fresh_path
+from ..sources.sinks import qualified
 from ..sources.tables import MOVIE_CATALOG, RATING_LINES_SCHEMA, read_table
-from .common import (append_files, current_aggregate, maintain_aggregate, read_files,
-                     table_stream)
-
-VALID_SCHEMA = T.StructType([
-    T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("user_id", T.IntegerType()), T.StructField("movie_id", T.IntegerType()),
-    T.StructField("rating", T.IntegerType()), T.StructField("rated_at", T.TimestampType()),
-    T.StructField("date", T.DateType()),
-])
-
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-])
-
-# Stored form of an ingested line: valid rows and rejected lines share one output,
-# partitioned by outcome.
-INGESTED_SCHEMA = T.StructType(
-    [f for f in VALID_SCHEMA.fields]
-    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-       T.StructField("outcome", T.StringType())])
+from .common import append_tables, current_aggregate, job_folder, maintain_aggregate, table_stream
 
+VALID_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "rated_at", "date"]
+QUARANTINE_COLUMNS = ["src_file", "line_no", "line", "reason"]
 
-@dataclass(frozen=True)
-class IngestLocations:
-    """Where an incremental ingest keeps its checkpoint and its output."""
-    checkpoint: str
-    output: str
+INGESTED_TABLE = "ratings_ingested"
+INGESTED_QUARANTINE_TABLE = "ratings_ingested_quarantine"
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> "IngestLocations":
-        root = fresh_path(spark, "rating-ingest")
-        return cls(f"{root}/checkpoint", f"{root}/lines")
 
-
-def ingest_rating_files(spark: SparkSession, source_dir: str, locations: IngestLocations,
-                        pattern: str = "*.parquet", files_per_batch: int | None = None) -> None:
+def ingest_rating_files(spark: SparkSession, source_dir: str, root: str, pattern: str = "*.parquet",
+                        files_per_batch: int | None = None, table: str = INGESTED_TABLE,
+                        quarantine: str = INGESTED_QUARANTINE_TABLE) -> None:
     """Process every rating file not yet processed, then stop.
 
-    Each new distinct line is validated and appended once: valid rows under
-    ``outcome=valid``, rejected lines with their reason under ``outcome=rejected``. Run it
-    again (after a stop, a crash or new deliveries) with the same ``locations``.
+    Each new distinct line is validated and appended once: to the table of ratings, or with
+    its reason to the quarantine table. Run it again (after a stop, a crash or new
+    deliveries) with the same ``root``.
     """
     lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
     classified = rp.classify_distinct_lines(lines.dropDuplicates(rp.LINE_KEYS))
-    ingested = classified.select(
-        "src_file", "line_no",
-        F.when(F.col("reason").isNull(), F.col("user_id")).alias("user_id"),
-        F.when(F.col("reason").isNull(), F.col("movie_id")).alias("movie_id"),
-        F.when(F.col("reason").isNull(), F.col("rating")).alias("rating"),
-        F.when(F.col("reason").isNull(), epoch_to_timestamp(F.col("_epoch"))).alias("rated_at"),
-        F.when(F.col("reason").isNull(), epoch_to_date(F.col("_epoch"))).alias("date"),
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason",
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-        .alias("outcome"))
-    append_files(ingested, locations.output, locations.checkpoint, partition_by=["outcome"])
-
-
-def ingested_ratings(spark: SparkSession, locations: IngestLocations) -> DataFrame:
-    stored = read_files(spark, locations.output, INGESTED_SCHEMA)
-    return stored.where(F.col("outcome") == "valid").select(*VALID_SCHEMA.names)
-
-
-def ingested_quarantine(spark: SparkSession, locations: IngestLocations) -> DataFrame:
-    stored = read_files(spark, locations.output, INGESTED_SCHEMA)
-    return stored.where(F.col("outcome") == "rejected").select(*QUARANTINE_SCHEMA.names)
+    valid = F.col("reason").isNull()
+    checked = classified.select(
+        "src_file", "line_no", *[F.when(valid, F.col(c)).alias(c) for c in ("user_id", "movie_id", "rating")],
+        F.when(valid, epoch_to_timestamp(F.col("_epoch"))).alias("rated_at"),
+        F.when(valid, epoch_to_date(F.col("_epoch"))).alias("date"),
+        F.when(~valid, F.col("line")).alias("line"), "reason")
+    append_tables(checked, root, {
+        table: lambda rows: rows.where("reason IS NULL").select(*VALID_COLUMNS),
+        quarantine: lambda rows: rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)})
 
 
-def ratings_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored rating lines through the incremental ingest; return the ratings
-    it appended."""
-    locations = IngestLocations.fresh(spark)
-    ingest_rating_files(spark, data_dir, locations, pattern="rating_lines.parquet")
-    return ingested_ratings(spark, locations)
+def ratings_incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The ratings table after streaming the stored rating lines into it. Later runs on the same folder
+    only add what is new; ``root`` overrides where progress and tables are kept."""
+    root = root or job_folder(spark, "ratings-ingest", data_dir)
+    ingest_rating_files(spark, data_dir, root, pattern="rating_lines.parquet")
+    return spark.table(qualified(INGESTED_TABLE))
 
 
 YEARLY_SUMS_SCHEMA = T.StructType([
@@ -108,7 +68,7 @@ def maintain_yearly_title_rating(spark: SparkSession, source_dir: str, titles: D
     """Keep the yearly title sums of all lines seen so far at ``result_path``.
 
     Lines are de-duplicated in state, typed leniently, joined to the static title table
-    and summed per (year, title); each batch appends the groups it changed.
+    and summed per (year, title); each batch leaves the full updated result.
     """
     lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
     unseen = lines.dropDuplicates(rp.LINE_KEYS).where(rp.not_blank())
@@ -116,7 +76,7 @@ def maintain_yearly_title_rating(spark: SparkSession, source_dir: str, titles: D
     joined = typed.join(titles, "movie_id", "inner")
     sums = joined.groupBy(year_of("date").alias("year"), "movie_title").agg(
         F.count("rating").alias("_n"), F.sum("rating").cast("long").alias("_sum"))
-    maintain_aggregate(sums, result_path, checkpoint)
+    maintain_aggregate(sums, result_path, checkpoint, mode="complete")
 
 
 def current_yearly_title_rating(spark: SparkSession, result_path: str) -> DataFrame:
@@ -127,9 +87,10 @@ def current_yearly_title_rating(spark: SparkSession, result_path: str) -> DataFr
                        .alias("average_rating"))
 
 
-def ratings_stream_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly title averages maintained from the stored rating lines read as a stream."""
-    root = fresh_path(spark, "ratings-yearly")
+def ratings_stream_yearly(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Yearly title averages maintained from the stored rating lines read as a stream. Later runs on
+    the same folder continue; ``root`` overrides where progress and result are kept."""
+    root = root or job_folder(spark, "ratings-yearly", data_dir)
     titles = rp.current_titles(read_table(spark, data_dir, MOVIE_CATALOG))
     maintain_yearly_title_rating(spark, data_dir, titles, f"{root}/result",
                                  f"{root}/checkpoint", pattern="rating_lines.parquet")

@@ -1,0 +1,44 @@
+import numpy as np
+import pytest
+
+from tabulon.operators.offsets import fit_offsets
+from tabulon.plans import ratings as R
+
+
+def dense_scores(rows, penalty=5.0):
+    """Mean plus each item's offset, from the full equations of all offsets."""
+    users, items = ({x: i for i, x in enumerate(sorted({r[k] for r in rows}))} for k in (0, 1))
+    mean = np.mean([r[2] for r in rows])
+    matrix, right = np.eye(len(users) + len(items)) * penalty, np.zeros(len(users) + len(items))
+    for u, m, value in rows:
+        pair = [users[u], len(users) + items[m]]
+        matrix[np.ix_(pair, pair)] += 1
+        right[pair] += value - mean
+    solved = np.linalg.solve(matrix, right)
+    return {m: mean + solved[len(users) + i] for m, i in items.items()}
+
+
+@pytest.mark.parametrize("data", ["sf0001", "odd"])
+def test_scores_match_a_dense_solution(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = [(r.user_id, r.movie_id, r.rating) for r in R.user_movie_latest(spark, data_dir).collect()]
+    want = dense_scores(rows)
+    got = R.movie_adjusted_scores(spark, data_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        own = [v for _, m, v in rows if m == r.movie_id]
+        assert r.ratings == len(own) and r.average_rating == pytest.approx(np.mean(own))
+        assert r.adjusted_rating == pytest.approx(want[r.movie_id], abs=1.1e-4)
+
+
+def test_no_rows_give_no_offsets(spark):
+    mean, offsets = fit_offsets(spark.createDataFrame([], "u int, m int, v int"), "u", "m", "v")
+    assert mean == 0 and offsets.collect() == []
+
+
+def test_a_harsh_rater_does_not_lower_a_score(spark):
+    # Made-up ratings: user 0 gives everything two points less than the others do.
+    rows = [(u, m, 4 - 2 * (u == 0)) for u in range(20) for m in range(20) if m or u == 0]
+    _, offsets = fit_offsets(spark.createDataFrame(rows, "u int, m int, v int"), "u", "m", "v")
+    found = {r.m: r for r in offsets.collect()}
+    assert found[0].average == 2 and found[0].offset > found[1].average - 4 - 0.35

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.operators.messages import with_typed_members
 from tabulon.plans import messages as M
 from tabulon.plans import ratings as R
 from tabulon.plans import ratings_parse as rp
@@ -38,20 +39,88 @@ def test_incremental_ingest_survives_restarts_and_redelivery(spark, odd):
     staged = tempfile.mkdtemp(prefix="stage-")
     later = tempfile.mkdtemp(prefix="later-")
     files = _split(f"{odd}/rating_lines.parquet", "src_file", 4, later, "lines")
-    locations = SR.IngestLocations.fresh(spark)
+    root, tables = tempfile.mkdtemp(prefix="ingest-"), {"table": "ingest_test", "quarantine": "ingest_test_quarantine"}
     os.link(files[0], os.path.join(staged, "lines_0.parquet"))
     os.link(files[1], os.path.join(staged, "lines_1.parquet"))
-    SR.ingest_rating_files(spark, staged, locations, files_per_batch=1)
+    SR.ingest_rating_files(spark, staged, root, files_per_batch=1, **tables)
     # a later delivery, plus the first file delivered again under a new name
     os.link(files[2], os.path.join(staged, "lines_2.parquet"))
     os.link(files[3], os.path.join(staged, "lines_3.parquet"))
     os.link(files[0], os.path.join(staged, "lines_0_again.parquet"))
-    SR.ingest_rating_files(spark, staged, locations, files_per_batch=2)
-    SR.ingest_rating_files(spark, staged, locations)
+    SR.ingest_rating_files(spark, staged, root, files_per_batch=2, **tables)
+    SR.ingest_rating_files(spark, staged, root, **tables)
     lines = spark.read.parquet(f"{odd}/rating_lines.parquet")
-    assert _sorted(SR.ingested_ratings(spark, locations)) == _sorted(rp.validate_rating_lines(lines))
-    assert (_sorted(SR.ingested_quarantine(spark, locations))
-            == _sorted(rp.quarantine_rating_lines(lines)))
+    assert _sorted(spark.table("ingest_test")) == _sorted(rp.validate_rating_lines(lines))
+    assert _sorted(spark.table("ingest_test_quarantine")) == _sorted(rp.quarantine_rating_lines(lines))
+
+
+def _plain_members(value):
+    """Members of a broker value by plain Python: (corrupt, user, ips, ts)."""
+    try:
+        found = json.loads(value or "")
+    except ValueError:
+        found = None
+    if not isinstance(found, dict):
+        return True, None, None, None
+    whole = lambda v: v if type(v) is int and abs(v) < 1 << 63 else None
+    ips = found.get("ips")
+    return False, whole(found.get("user")), ips if isinstance(ips, list) else None, whole(found.get("ts"))
+
+
+def test_messages_go_to_two_tables_once_despite_restarts(spark, odd):
+    staged = tempfile.mkdtemp(prefix="stage-")
+    later = tempfile.mkdtemp(prefix="later-")
+    files = _split(f"{odd}/broker_messages.parquet", "msg_offset", 3, later, "msgs")
+    root, tables = tempfile.mkdtemp(prefix="ingest-"), {"table": "messages_test", "quarantine": "messages_test_quarantine"}
+    for i, f in enumerate([*files, files[1]]):
+        os.link(f, os.path.join(staged, f"msgs_{i}.parquet"))
+        if i == 1:
+            # A run that breaks off after the records are stored: the tables catch up next time.
+            with pytest.raises(ZeroDivisionError):
+                append = SM.append_tables
+                try:
+                    SM.append_tables = lambda rows, root, _: append(rows, root, {"broken": lambda _: 1 / 0})
+                    SM.ingest_messages(spark, staged, root, **tables)
+                finally:
+                    SM.append_tables = append
+        else:
+            SM.ingest_messages(spark, staged, root, files_per_batch=1, **tables)
+    records = M.messages_dedup(spark, odd).collect()
+    typed = {(r.topic, r.topic_partition, r.msg_offset): (r.broker_ts, *_plain_members(r.value)[1:])
+             for r in records if not _plain_members(r.value)[0]}
+    got = spark.table("messages_test").collect()
+    assert len(got) == len(typed)
+    assert {tuple(r)[:3]: (r.broker_ts, r.user, r.ips, r.ts) for r in got} == typed
+    corrupt = [r for r in records if _plain_members(r.value)[0]]
+    assert _sorted(spark.table("messages_test_quarantine")) == sorted(rows_of_spark(spark.createDataFrame(
+        corrupt, M.messages_dedup(spark, odd).schema)), key=repr)
+
+
+def test_odd_json_members(spark):
+    # Made-up values: repeated names, numbers as text, nested elements and numbers beyond 64 bits.
+    cases = {
+        '{"user":1,"user":"x","ts":3,"ts":4,"ips":["a"],"ips":5}': (None, None, 4),
+        '{"ips":5, "ips" : [ "b" , null ], "user":"17", "ts":1.0}': (None, ["b", None], None),
+        '{"user":7,"ips":["a",1.50,1e2,{"a" : "]" , "b":[ 1]},[1,  2],true,"q\\"\\u0041"],"ts":9223372036854775808}':
+            (7, ["a", "1.50", "1e2", '{"a" : "]" , "b":[ 1]}', "[1,  2]", "true", 'q"A'], None),
+        '{"ips":[{"a":1,"a":2}],"user":-9223372036854775808}': (-1 << 63, ['{"a":1,"a":2}'], None),
+        '{"User":1,"ips":[],"other":{"ips":["no"]},"ts":-5}': (None, [], -5),
+        ' { } ': (None, None, None),
+        '{"ips":["\\ud800", 1]}': (None, ["?", "1"], None),
+    }
+    rows = spark.createDataFrame([(v,) for v in [*cases, None, "", "[1]", '{"user":1', '{"user":1} x']], "value string")
+    got = {r.value: r for r in with_typed_members(rows).collect()}
+    assert {v for v, r in got.items() if r.corrupt} == {None, "", "[1]", '{"user":1', '{"user":1} x'}
+    assert {v: (got[v].user, got[v].ips, got[v].ts) for v in cases} == cases
+
+
+def test_second_runs_continue_the_first(spark, odd):
+    for job in (SM.messages_ingest, SR.ratings_incremental_ingest, SR.ratings_stream_yearly, SM.ip_counts_stream):
+        root = tempfile.mkdtemp(prefix="runs-")
+        first = _sorted(job(spark, odd, root))
+        batches = len(list(os.scandir(next(p for p, _, _ in os.walk(root) if p.endswith("commits")))))
+        assert _sorted(job(spark, odd, root)) == first
+        assert len(list(os.scandir(next(p for p, _, _ in os.walk(root) if p.endswith("commits"))))) == batches
 
 
 def test_ingest_query_equals_batch_validation(spark, odd):
@@ -133,6 +202,13 @@ STREAM_CASES = [
 ]
 
 
+def test_typed_messages_match_expected_sql(spark, sf001):
+    from tabulon.plans.messages_sql import MESSAGES_INGEST_SQL
+
+    from .compare import assert_same, duck
+    assert_same(SM.messages_ingest(spark, sf001), duck(sf001), MESSAGES_INGEST_SQL)
+
+
 @pytest.mark.parametrize("job,sql_name", STREAM_CASES, ids=[c[1] for c in STREAM_CASES])
 def test_stream_results_match_expected_sql(spark, sf001, job, sql_name):
     from tabulon.streaming import streaming_sql
