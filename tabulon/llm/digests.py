@@ -21,9 +21,8 @@ import base64
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW, AROUND, TIMES_RAREST = 32, 64, 16
@@ -174,12 +173,15 @@ def digests(texts: list[str | None], ranks: np.ndarray) -> list[str]:
     return [base64.b64encode(x).decode() for x in found]
 
 
-def to_digests(docs: DataFrame, columns: dict[str, str], ranks: np.ndarray) -> DataFrame:
+def to_digests(docs: DataFrame, columns: dict[str, str], ranks: np.ndarray,
+               likenesses: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with text columns replaced by their digests: ``{text column: digest column}``.
 
-    Texts that occur more than once in a slice of rows, in whichever column, are worked on once.
+    ``likenesses`` adds columns that say how alike two of the digests are. Texts that occur more than once
+    in a slice of rows, in whichever column, are worked on once. A null or empty text has the empty
+    digest, repeated rows are treated alike, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, compared = docs.sparkSession.sparkContext.broadcast(ranks), likenesses or {}
     others = [c for c in docs.columns if c not in columns]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +191,13 @@ def to_digests(docs: DataFrame, columns: dict[str, str], ranks: np.ndarray) -> D
                 texts = [batch[name].to_pylist() for name in columns]
                 distinct = list({t for column in texts for t in column})
                 of = dict(zip(distinct, digests(distinct, shared.value), strict=True))
-                yield pa.record_batch([*(batch[c] for c in others), *(pa.array([of[t] for t in c], pa.string()) for c in texts)],
-                                      names=[*others, *columns.values()])
+                found = {name: [of[t] for t in column] for name, column in zip(columns.values(), texts, strict=True)}
+                alike = [pa.array(map(digest_likeness, found[a], found[b]), pa.float64()) for a, b in compared.values()]
+                yield pa.record_batch([*(batch[c] for c in others), *(pa.array(c, pa.string()) for c in found.values()), *alike],
+                                      names=[*others, *found, *compared])
 
-    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others] + [f"`{name}` string" for name in columns.values()]
+    kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others]
+    kinds += [f"`{name}` string" for name in columns.values()] + [f"`{name}` double" for name in compared]
     return docs.mapInArrow(replace, ", ".join(kinds))
 
 
@@ -216,12 +221,3 @@ def digest_likeness(a: str | None, b: str | None) -> float:
     a, b = (np.frombuffer(base64.b64decode(x), np.uint8).reshape(-1, FILTER_BYTES) for x in (a, b))
     kinds = [(a[:1], b[:1])] + [(a[1:], b[1:])] * (min(len(a), len(b)) > 1)
     return max((_shares(x, y) + _shares(y, x)) / 2 for x, y in kinds)
-
-
-def likeness(a: str, b: str) -> Column:
-    """A column with the likeness of two digest columns."""
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([digest_likeness(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
-
-    return compare(a, b)

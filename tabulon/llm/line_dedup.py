@@ -22,8 +22,13 @@ MAX_RATIO = 0.002
 MIN_PAGES = 5
 
 
+def _bare(line: Column) -> Column:
+    """The line without white space around it, such as the carriage return of a Windows line end."""
+    return F.trim(line, F.lit(" \t\v\f\r"))
+
+
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def boilerplate_lines(pages: DataFrame, page_id: str = "doc_id", text: str = "text",
@@ -42,7 +47,7 @@ def boilerplate_lines(pages: DataFrame, page_id: str = "doc_id", text: str = "te
     lines = pages.select(
         "site", "page_id", F.xxhash64("text").alias("page"),
         F.explode(F.array_distinct(F.transform(
-            F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_hash))).alias("line"))
+            F.filter(F.split("text", "\n"), lambda x: _bare(x) != ""), _line_hash))).alias("line"))
     counts = (lines.groupBy("site", "line", "page").agg(F.min("page_id").alias("first"))
               .groupBy("site", "line").agg(F.count("*").alias("n"), F.min("first").alias("first"))
               .where(F.col("n") >= min_pages))
@@ -59,7 +64,7 @@ def drop_boilerplate(pages: DataFrame, page_id: str = "doc_id", text: str = "tex
 
     A null text stays null, a page of nothing but boilerplate becomes the empty text, blank
     lines are never boilerplate, and pages without a site form one site of their own. Repeated
-    rows are treated alike.
+    rows are treated alike, and an empty table gives an empty result.
     """
     found = stage(boilerplate_lines(pages, page_id, text, site, max_ratio, min_pages),
                   "boilerplate-lines")

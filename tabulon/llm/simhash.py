@@ -194,6 +194,7 @@ def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     An id that occurs with different texts is judged text by text. Rows that repeat an id and its
     fingerprint count once. Rows without an id can't be told apart by a group's name and all stay.
+    An empty table gives an empty result.
     """
     found = stage(_grouped(docs, doc_id, text, shingle, max_bits), "near-duplicates")
     first = (F.col("doc_id") == F.col("component_id")) & (F.col("fp") == F.col("first_fp"))
@@ -201,17 +202,17 @@ def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.count("*").alias("n"), F.max(first).alias("stays"))
     later = stage(ids.where("NOT stays").select(F.col("doc_id").alias("later")), "later-duplicates")
     often = stage(ids.where("stays AND n > 1").select(F.col("doc_id").alias("often")), "repeated-ids")
-    left = docs.join(later, F.col(doc_id) == F.col("later"), "left_anti")
+    named = F.col(f"row.`{doc_id}`")
+    left = docs.select(F.struct("*").alias("row")).join(later, named == F.col("later"), "left_anti")
     if often.isEmpty():
-        return left
+        return left.select("row.*")
 
     @F.pandas_udf("bigint")
     def signed(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], "<u8").view("<i8"))
 
-    repeated = left.join(often, F.col(doc_id) == F.col("often"), "left_semi").select(
-        F.struct("*").alias("row"), F.col(doc_id).cast("bigint").alias("id"),
-        signed(F.col(text).cast("string")).alias("print"))
+    repeated = left.join(often, named == F.col("often"), "left_semi").select(
+        "row", named.cast("bigint").alias("id"), signed(F.col(f"row.`{text}`").cast("string")).alias("print"))
     firsts = found.where(first).select(F.col("doc_id").alias("id"), F.col("fp").alias("print"))
-    return left.join(often, F.col(doc_id) == F.col("often"), "left_anti").union(
-        repeated.join(firsts, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]).select("row.*"))
+    one_each = repeated.join(firsts, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]).select("row")
+    return left.join(often, named == F.col("often"), "left_anti").union(one_each).select("row.*")

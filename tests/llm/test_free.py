@@ -73,6 +73,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "8", "None"]
 
 
+def test_group_columns_may_have_any_name(spark):
+    rows = [(1, "a b c d", 1, "x", 2), (1, "quite another text", 1, "x", 2), (2, "a b c d", 1, "x", 2), (2, "a b c d", 1, "x", 2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, later int, often string, row int")
+    assert sorted(map(tuple, simhash.first_of_groups(docs).collect())) == rows[:2]
+    assert simhash.first_of_groups(docs.limit(0)).collect() == []
+
+
+
 def test_an_id_with_two_texts_is_judged_text_by_text(spark):
     docs = spark.createDataFrame([(3, "a b c d", "x"), (7, "A b c d", "x"), (7, "other words here", "x"), (9, "Other words here", "x"),
                                   (5, "one more text", "x"), (5, "quite another thing", "x"), (5, "One more text", "x")],

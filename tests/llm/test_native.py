@@ -36,6 +36,13 @@ def test_lines_on_a_hundredth_of_the_pages_are_boilerplate(spark):
     assert sum("said five times" in text for text in got.values()) == 5
 
 
+def test_blank_lines_of_windows_texts_stay(spark):
+    docs = frame(spark, [f"menu\r\n\r\nown line {i}\r" for i in range(20)] + ["menu\n\nthe same menu"])
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got[0] == "menu\r\n\r\nown line 0\r" and got[20] == "\nthe same menu"
+    assert all(got[i] == f"\r\nown line {i}\r" for i in range(1, 20))
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     docs = frame(spark, ["the same page\nwith two lines"] * 50 + [f"page {i}" for i in range(50)])
     assert all("two lines" in r.text for r in line_dedup.drop_boilerplate(docs).where("doc_id < 50").collect())
