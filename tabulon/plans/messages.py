@@ -26,6 +26,7 @@ from ..functions.text import ipv4_subnet24, normalise_address
 from ..functions.time import epoch_to_timestamp, usable_epoch
 from ..operators.graph import min_label_components
 from ..operators.messages import is_corrupt_json_object, json_element_counts, parse_object
+from ..operators.two_sided import network_rank
 from ..session import stage
 from ..sources.tables import BROKER_MESSAGES, read_table
 
@@ -262,3 +263,33 @@ def broker_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.max("msg_offset") - F.min("msg_offset") + 1 - F.count(F.lit(1))).alias("missing_offsets"),
         F.min("_first_ts").alias("first_broker_ts"),
         F.max("_last_ts").alias("last_broker_ts"))
+
+
+def address_user_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central every address and user is in the network of who used which address, so that the
+    addresses that matter most come first when sorted by ``score``."""
+    used = address_rows(parsed_messages(spark, data_dir)).select("user", "address")
+    users, addresses = network_rank(used, "user", "address")
+    node = lambda kind, name: (F.lit(kind).alias("kind"), F.col(name).cast("string").alias("node"), "neighbours", "score")
+    return addresses.select(*node("address", "address")).union(users.select(*node("user", "user")))
+
+
+def address_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address: how its users rate movies, next to what all other users give the same movies.
+
+    A user's ratings are summed before they meet addresses, so a user with many of both costs one row
+    per address.
+    """
+    from .ratings import user_movie_latest
+
+    latest = stage(user_movie_latest(spark, data_dir).select("user_id", "movie_id", "rating"), "latest-ratings")
+    movies = stage(latest.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")).where("_n > 1"),
+                   "movie-sums")
+    others = (F.col("_sum") - F.col("rating")) / (F.col("_n") - 1)
+    users = latest.join(movies, "movie_id").groupBy(F.col("user_id").cast("bigint").alias("user")).agg(
+        F.count(F.lit(1)).alias("_ratings"), F.sum("rating").alias("_given"), F.sum(others).alias("_expected"))
+    used = address_rows(parsed_messages(spark, data_dir)).select("user", "address").distinct()
+    return used.join(users, "user").groupBy("address").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_ratings").alias("ratings"),
+        (F.sum("_given") / F.sum("_ratings")).alias("average_rating"),
+        (F.sum("_expected") / F.sum("_ratings")).alias("expected_rating"))

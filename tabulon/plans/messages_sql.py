@@ -4,7 +4,7 @@ Each constant states, over views named after the stored tables, what the job of
 name returns. The test suite runs both and compares them; the Spark jobs do not use these.
 """
 
-from .ratings_sql import RATINGS_VALIDATE_SQL
+from .ratings_sql import RATINGS_VALIDATE_SQL, USER_MOVIE_LATEST_SQL
 
 MESSAGES_DEDUP_SQL = "SELECT DISTINCT * FROM broker_messages"
 
@@ -146,3 +146,14 @@ SELECT topic, topic_partition, CAST(sum(copies) AS BIGINT) AS records,
        min(first_ts) AS first_broker_ts, max(last_ts) AS last_broker_ts
 FROM o GROUP BY 1, 2
 """
+
+ADDRESS_RATING_BIAS_SQL = f"""
+WITH l AS (SELECT user_id, movie_id, rating FROM ({USER_MOVIE_LATEST_SQL})),
+e AS (SELECT a.user_id, a.rating, (m.total - a.rating) / (m.n - 1) AS expected
+      FROM l a JOIN (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM l GROUP BY 1) m
+        ON a.movie_id = m.movie_id AND m.n > 1),
+u AS (SELECT DISTINCT address, user FROM ({_WITH_USER}))
+SELECT address, count(DISTINCT user) AS users, count(*) AS ratings, avg(rating) AS average_rating,
+       avg(expected) AS expected_rating
+FROM u JOIN e ON u.user = e.user_id GROUP BY 1
+"""

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import year_of
-from ..operators.offsets import fit_offsets
 from ..operators.relational import first_rows, join_using
 from ..operators.temporal import join_in_force
+from ..operators.two_sided import fit_offsets
 from ..sources.sinks import publish_table, publish_view
 from ..sources.tables import MOVIE_CATALOG, RATING_LINES, read_table
 from ..sources.text import inline_table

@@ -20,6 +20,7 @@ CASES = [
     (M.top_ips, S.TOP_IPS_SQL),
     (M.user_sessions, S.USER_SESSIONS_SQL),
     (M.broker_partition_report, S.BROKER_PARTITION_REPORT_SQL),
+    (M.address_rating_bias, S.ADDRESS_RATING_BIAS_SQL),
 ]
 
 

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from tabulon.operators.offsets import fit_offsets
+from tabulon.operators.two_sided import fit_offsets, network_rank
+from tabulon.plans import messages as M
 from tabulon.plans import ratings as R
 
 
@@ -42,3 +43,34 @@ def test_a_harsh_rater_does_not_lower_a_score(spark):
     _, offsets = fit_offsets(spark.createDataFrame(rows, "u int, m int, v int"), "u", "m", "v")
     found = {r.m: r for r in offsets.collect()}
     assert found[0].average == 2 and found[0].offset > found[1].average - 4 - 0.35
+
+
+def dense_ranks(pairs, damping=0.85):
+    nodes = sorted({(k, p[k]) for p in pairs for k in (0, 1)}, key=str)
+    at = {node: i for i, node in enumerate(nodes)}
+    links = np.zeros((len(nodes), len(nodes)))
+    for u, m in pairs:
+        links[at[0, u], at[1, m]] = links[at[1, m], at[0, u]] = 1
+    degree = links.sum(0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - damping * links / degree, np.full(len(nodes), (1 - damping) / len(nodes)))
+    return {node: (degree[i], scores[i]) for node, i in at.items()}
+
+
+def test_ranks_match_a_dense_solution(spark, odd):
+    pairs = {(r.user, r.address) for r in M.address_rows(M.parsed_messages(spark, odd)).select("user", "address").distinct().collect()}
+    want = {("user" if k == 0 else "address", str(node)): v for (k, node), v in dense_ranks(pairs).items()}
+    rows = M.address_user_rank(spark, odd).collect()
+    assert len(rows) == len(want) and sum(r.score for r in rows) == pytest.approx(1, abs=1e-4)
+    for r in rows:
+        neighbours, score = want[r.kind, r.node]
+        assert r.neighbours == neighbours and r.score == pytest.approx(score, rel=2e-4)
+
+
+def test_ranks_of_odd_networks(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "a int, b string")
+    for rows in ([(1, "x")], [(k, "hub") for k in range(50)] + [(0, "x"), (0, "x"), (99, "apart")]):
+        want = dense_ranks(set(rows))
+        left, right = network_rank(frame(rows), "a", "b")
+        got = {(0, r.a): r.score for r in left.collect()} | {(1, r.b): r.score for r in right.collect()}
+        assert got == pytest.approx({k: v[1] for k, v in want.items()}, rel=2e-4)
+    assert all(side.collect() == [] for side in network_rank(frame([]), "a", "b"))
