@@ -13,11 +13,14 @@ sort-merge joins with skewed partitions split.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import year_of
+from ..operators.change_points import PENALTY, cheapest_cut
 from ..operators.relational import first_rows, join_using
 from ..operators.temporal import join_in_force
 from ..operators.two_sided import fit_offsets
@@ -483,3 +486,25 @@ def movie_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     mean, movies = fit_offsets(user_movie_latest(spark, data_dir), "user_id", "movie_id", "rating")
     return movies.select("movie_id", F.col("rows").alias("ratings"), F.col("average").alias("average_rating"),
                          (F.lit(mean) + F.col("offset")).alias("adjusted_rating"))
+
+
+def rating_volume_breaks(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+    """Each movie's days cut into runs of steady daily volume, so that every start but the first is a day
+    on which interest changed lastingly.
+
+    All movies cover the same period, from the first to the last rating of any. Ratings are counted per
+    movie and day first, so the movie that everybody rates is as much work as any other.
+    """
+    daily = stage(valid_ratings(spark, data_dir).groupBy("movie_id", "date").agg(F.count(F.lit(1)).alias("n")), "daily-ratings")
+    first, length = daily.agg(F.min("date"), F.datediff(F.max("date"), F.min("date")) + 1).first()
+    day = F.datediff("date", F.lit(first).cast("date")).alias("day")
+    movies = daily.groupBy("movie_id").agg(F.array_sort(F.collect_list(F.struct(day, "n"))).alias("days"))
+
+    @F.pandas_udf("array<struct<first: int, after: int, ratings: bigint>>")
+    def cut(days: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([cheapest_cut(np.asarray(d), np.asarray(n), length, penalty) for d, n in zip(days, counts, strict=True)])
+
+    runs = movies.select("movie_id", F.inline(cut("days.day", "days.n")))
+    start = F.lit(first).cast("date")
+    return runs.select("movie_id", F.date_add(start, F.col("first")).alias("start_date"), F.date_add(start, F.col("after") - 1).alias("end_date"),
+                       "ratings", (F.col("ratings") / (F.col("after") - F.col("first"))).alias("per_day"))

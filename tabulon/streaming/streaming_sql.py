@@ -25,3 +25,14 @@ SELECT to_timestamp(ts - ts % 3600) AS hour_start, ip, count(*) AS count
 FROM (SELECT ts, unnest(ips) AS ip FROM ({_PARSED}) WHERE ips IS NOT NULL AND ts IS NOT NULL)
 GROUP BY 1, 2
 """
+
+RATINGS_NEAR_MESSAGES_SQL = f"""
+WITH r AS (SELECT * FROM ({RATINGS_VALIDATE_SQL})
+           WHERE coalesce(CAST(regexp_extract(src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) - date <= 60, true)),
+m AS (SELECT * FROM ({_PARSED})
+      WHERE user IS NOT NULL AND ts IS NOT NULL AND epoch_us(broker_ts) - ts * 1000000 <= 604800000000)
+SELECT src_file, line_no, topic, topic_partition, msg_offset, user_id, movie_id, rated_at,
+       CAST(epoch(rated_at) AS BIGINT) - ts AS seconds_before,
+       coalesce(list_sort(list_distinct(list_filter(list_transform(ips, lambda a: lower(trim(a))), lambda a: a <> ''))), []) AS addresses
+FROM r JOIN m ON r.user_id = m.user AND epoch(rated_at) - ts BETWEEN 0 AND 86400
+"""

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 import tempfile
@@ -11,6 +12,7 @@ from tabulon.operators.messages import with_typed_members
 from tabulon.plans import messages as M
 from tabulon.plans import ratings as R
 from tabulon.plans import ratings_parse as rp
+from tabulon.streaming import links as SL
 from tabulon.streaming import messages as SM
 from tabulon.streaming import ratings as SR
 
@@ -114,6 +116,36 @@ def test_odd_json_members(spark):
     assert {v: (got[v].user, got[v].ips, got[v].ts) for v in cases} == cases
 
 
+def test_ratings_meet_messages_however_they_arrive(spark, odd):
+    folders = [tempfile.mkdtemp(prefix=f"{kind}-") for kind in ("ratings", "messages", "later")]
+    lines = _split(f"{odd}/rating_lines.parquet", "src_file", 3, folders[2], "lines")
+    records = _split(f"{odd}/broker_messages.parquet", "msg_offset", 3, folders[2], "msgs")
+    root = tempfile.mkdtemp(prefix="links-")
+    # The newest files come first on one side, and one file of each kind is delivered again.
+    for i, (rating_file, message_file) in enumerate(zip([*lines, lines[0]], [*records[::-1], records[1]])):
+        os.link(rating_file, os.path.join(folders[0], f"{i}.parquet"))
+        os.link(message_file, os.path.join(folders[1], f"{i}.parquet"))
+        SL.link_streams(spark, folders[0], folders[1], f"{root}/pairs", f"{root}/checkpoint")
+    read = lambda name: spark.read.parquet(f"{odd}/{name}.parquet").distinct()
+    want = _sorted(SL.link_messages(read("rating_lines"), read("broker_messages")))
+    assert want and _sorted(spark.read.parquet(f"{root}/pairs")) == want
+
+
+def test_limits_of_nearness_and_lateness(spark):
+    # Made-up feed: one rating at noon and messages around the limits of a day and of seven days' delay.
+    noon = 1_700_000_000 - 1_700_000_000 % 86_400 + 43_200
+    day = lambda back: (dt.datetime.fromtimestamp(noon, dt.timezone.utc) + dt.timedelta(days=back)).strftime("%Y-%m-%d")
+    lines = spark.createDataFrame([(f"ratings/dt={day(back)}/x.tsv", k, f"5\t6\t3\t{noon}") for k, back in enumerate([0, 60, 61])],
+                                  "src_file string, line_no long, line string")
+    sent = [(noon, 0), (noon + 1, 0), (noon - 86_400, 0), (noon - 86_401, 0), (noon - 9, 7 * 86_400), (noon - 8, 7 * 86_400 + 1)]
+    records = spark.createDataFrame(
+        [("t", 0, k, None, json.dumps({"user": 5, "ts": ts, "ips": [" B", "a", None, "b "] if k else 7}), ts + delay)
+         for k, (ts, delay) in enumerate(sent)],
+        "topic string, topic_partition int, msg_offset long, msg_key string, value string, at long").withColumn("broker_ts", F.timestamp_seconds("at"))
+    got = {(r.line_no, r.msg_offset, r.seconds_before, tuple(r.addresses)) for r in SL.link_messages(lines, records).collect()}
+    assert got == {(line, *m) for line in (0, 1) for m in [(0, 0, ()), (2, 86_400, ("a", "b")), (4, 9, ("a", "b"))]}
+
+
 def test_second_runs_continue_the_first(spark, odd):
     for job in (SM.messages_ingest, SR.ratings_incremental_ingest, SR.ratings_stream_yearly, SM.ip_counts_stream):
         root = tempfile.mkdtemp(prefix="runs-")
@@ -199,6 +231,7 @@ STREAM_CASES = [
     (SR.ratings_stream_yearly, "RATINGS_STREAM_YEARLY_SQL"),
     (SM.ip_counts_stream, "IP_COUNTS_STREAM_SQL"),
     (SM.ip_counts_hourly, "IP_COUNTS_HOURLY_SQL"),
+    (SL.ratings_near_messages, "RATINGS_NEAR_MESSAGES_SQL"),
 ]
 
 
