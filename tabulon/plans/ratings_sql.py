@@ -266,3 +266,12 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS
        cohort_users, count(*) AS active_users, count(*) / cohort_users AS retained
 FROM v JOIN u USING (user_id) JOIN n USING (cohort_month) GROUP BY 1, 2, 3
 """
+
+RATINGS_RELEASE_SQL = f"""
+WITH k AS (SELECT * FROM ({RATINGS_VALIDATE_SQL}) WHERE movie_id IN (SELECT movie_id FROM movie_catalog)),
+r AS (SELECT * FROM k WHERE user_id IN (SELECT user_id FROM k GROUP BY 1 HAVING count(DISTINCT movie_id) >= 20))
+SELECT CAST(dense_rank() OVER (ORDER BY user_id) AS INTEGER) AS user_id,
+       CAST(dense_rank() OVER (ORDER BY movie_id) AS INTEGER) AS movie_id,
+       rating, CAST(epoch(rated_at) AS BIGINT) AS unix_seconds
+FROM r
+"""
