@@ -43,7 +43,8 @@ def released(ratings: DataFrame, movies: DataFrame, least_movies: int = 20) -> t
 
 def read_released_movies(spark: SparkSession, path: str) -> DataFrame:
     """The movies file as it was written; texts may hold separators, quotes and line breaks."""
-    return spark.read.schema(RELEASED_MOVIES).options(**MOVIES_FORMAT, multiLine=True).csv(path)
+    # The reader takes whatever equals its null value for a missing text, so that mustn't be the empty one.
+    return spark.read.schema(RELEASED_MOVIES).options(**MOVIES_FORMAT, multiLine=True, nullValue="\0").csv(path)
 
 
 def ratings_release(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
