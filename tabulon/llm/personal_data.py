@@ -2,14 +2,14 @@
 
 Strict patterns with their checks (address parts, card checksum, number of digits) always count.
 Looser patterns propose further spans: numbers without a country code, card numbers with a wrong
-digit, spelled-out mail addresses, long network addresses. Labelers then vote on every candidate:
-its pattern, its checksum or form, a gazetteer of domains, issuers and codes, the words before it,
-and what touches it. Expectation-maximisation estimates from their agreements how reliable each
+digit, spelled-out mail addresses, long network addresses, and secrets such as access tokens, for which
+there is no strict pattern. Labelers then vote on every candidate: its pattern, its checksum or form,
+a gazetteer of domains, issuers, codes and kinds of tokens, the words before it, and what touches it. Expectation-maximisation estimates from their agreements how reliable each
 labeler is, without any labelled data, and a linear classifier trained on the resulting
 probabilities decides about the looser spans.
 
 Documents are searched with built-in Spark expressions only. The driver gets the number of
-candidates per pattern of votes: at most four kinds times 3 ** 5 patterns.
+candidates per pattern of votes: at most five kinds times 3 ** 5 patterns.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from ..session import stage
 from .linear import fit_logistic
 from .words import text_or_empty
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
 # A match can only start where the run of characters before it starts, or right after another
 # match. Saying so keeps the search linear on long runs. Repeated groups are possessive, since the
 # search would otherwise go one call deeper with each repeat and overflow the stack on long chains.
@@ -39,13 +39,16 @@ LOOSE = {
               r"(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]++)++"),
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "phone": r"(?<![0-9+.-])(?<![0-9]\x20)\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![\x20.-]?[0-9])",
+    # A long run of letters and digits, with a digit in it.
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+",
 }
 # Without these characters a text can't match.
 NEEDS = {("email", True): "@", ("phone", True): "+", ("email", False): "at", ("ip", False): ":"}
-# Common top-level domains, first digits of card issuers, first digits of dialling codes.
+# Common top-level domains, first digits of card issuers, first digits of dialling codes, shapes of tokens.
 GAZETTEER = {
     "email": r"(?i)[.)\]]\x20?(com|org|net|edu|gov|info|io|de|fr|es|it|uk|nl|eu|ch|at|us|ca|au)$",
     "ip": r"^(?!0|127\.|255\.)", "card": r"^(3[0-9]|4|5[1-5]|6|2[2-7])", "phone": r"^\+?\(?[1-9]",
+    "secret": r"^([0-9a-f]{32,}|[0-9A-F]{32,}|(AKIA|ASIA)[0-9A-Z]{16}|(gh[a-z]_|sk-|xox[a-z]-|eyJ).*)$",
 }
 # Words that announce the kind shortly before it, and words that announce another number.
 CUES = {
@@ -53,8 +56,9 @@ CUES = {
     "ip": r"(?i)\b(ip|host|server|client|login|address|adresse|dirección)\b",
     "card": r"(?i)\b(card|visa|mastercard|amex|payment|carte|karte|tarjeta)\b",
     "phone": r"(?i)\b(phone|tel|call|fax|mobile|cell|telefon|téléphone|teléfono)\b",
+    "secret": r"(?i)\b(token|secret|key|apikey|password|passwd|pwd|auth|bearer|credentials?)\b",
 }
-OTHER = r"(?i)\b(isbn|issn|version|order|invoice|serial|sku|ref|section|page)\b"
+OTHER = r"(?i)\b(isbn|issn|version|order|invoice|serial|sku|ref|section|page|commit|checksum|uuid)\b"
 VOTERS = ["pattern", "form", "gazetteer", "context", "edges"]
 BEFORE = 40
 #: Matches of a text collected at a time.
@@ -115,13 +119,15 @@ def _valid(kind: str, value: Column) -> Column:
         return F.call_function("luhn_check", _digits(value))
     if kind == "phone":
         return F.length(_digits(value)).between(9, 15)
+    if kind == "secret":
+        return value.rlike("[A-Za-z]") & (F.length(_digits(value)) >= 3)
     return F.lit(True)
 
 
 def _votes(kind: str, strict: bool, span: Column) -> list[Column]:
     """Each labeler's vote: 1 for personal data, -1 against, 0 if it can't say."""
     value, before, vote = span["value"], span["before"], lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
-    form = {"card": F.call_function("luhn_check", _digits(value)), "phone": F.length(_digits(value)).between(9, 15)}.get(kind, F.lit(True))
+    form = F.lit(True) if kind == "ip" else _valid(kind, value)
     known = value.rlike(GAZETTEER[kind])
     touches = F.concat(F.right(before, F.lit(1)), span["after"]).rlike(r"[\p{L}0-9_/=]")
     return [F.lit(int(strict)), vote(form, ~form), vote(known, ~known),
@@ -145,7 +151,7 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     def passing(kind: str) -> Column:
         return F.filter(f"{kind}_True", lambda s: _valid(kind, s["value"]))
 
-    base = F.concat(*[voted(k, passing(k), True) for k in KINDS])
+    base = F.concat(*[voted(k, passing(k), True) for k in STRICT])
     loose = F.concat(*[voted(k, F.col(f"{k}_False"), False) for k in LOOSE],
                      voted("card", F.filter("card_True", lambda s: ~_valid("card", s["value"])), False))
     both = found.select("doc_id", F.array_sort(base).alias("base"), loose.alias("loose"))
@@ -153,14 +159,14 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     return both.select("doc_id", "base", F.filter("loose", apart).alias("loose"))
 
 
-def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The probability that candidates with each row of votes are personal data.
 
     Starts from the majority. Each round estimates how often every labeler gives each answer for
-    personal data and for the rest, then weighs the votes by that.
+    personal data and for the rest, then weighs the votes by that, until nothing moves any more.
     """
     share = 1 / (1 + np.exp(-votes.sum(1)))
-    for _ in range(rounds):
+    while True:
         logs = np.zeros((len(votes), 2))
         for y, weight in enumerate((counts * (1 - share), counts * share)):
             logs[:, y] = np.log(weight.sum() + 1)
@@ -169,8 +175,7 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> n
                 logs[:, y] += np.log(answers / answers.sum())[column + 1]
         before, share = share, 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))
         if np.abs(share - before).max() < 1e-6:
-            break
-    return share
+            return share
 
 
 def _features(places: np.ndarray, votes: np.ndarray) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Each document is measured against a few rules. Two of them reject it outright: too few words,
 or too many words inside repeated five-word passages. The others (symbols, repeated lines, odd
-word lengths) are only hints. A host whose documents often break rules loses the benefit of the
-doubt, and its documents that show such a hint go too. A document that breaks no rule always stays.
+word lengths) are only hints. A host whose documents break rules much more often than the corpus's do
+loses the benefit of the doubt, and its documents that show such a hint go too. A document that breaks no rule always stays.
 
 Host rates are shrunk towards the corpus with a beta prior fitted to all hosts, so a host with
 three pages isn't condemned for one bad page. Everything is a built-in Spark expression.
@@ -24,7 +24,8 @@ MAX_REPEATED_PERCENT = 20
 MAX_SYMBOLS_PER_WORD = 0.3
 MAX_REPEATED_LINES = 0.3
 WORD_CHARS = (2.0, 15.0)
-MAX_HOST_RATE = 0.1
+#: How many times the corpus's failure rate a host may have.
+MAX_HOST_EXCESS = 1.5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -77,7 +78,7 @@ def measure(docs: DataFrame, text: str = "text", host: str = "source") -> DataFr
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """``host, documents, failures, rate``: each host's failure rate, shrunk to the corpus's.
+    """``host, documents, failures, rate, corpus_rate``: each host's failure rate, shrunk to the corpus's.
 
     The beta prior has the mean and variance of the hosts' own rates (method of moments). Hosts
     that don't differ by more than chance all get nearly the corpus's rate.
@@ -88,28 +89,27 @@ def host_rates(measured: DataFrame) -> DataFrame:
     n, k = F.col("documents"), F.col("failures")
     total = hosts.agg(F.sum(n).alias("n"), F.sum(k).alias("k"), F.count("*").alias("hosts")).first()
     if not total.n:
-        return hosts.withColumn("rate", F.lit(0.0))
+        return hosts.withColumns({"rate": F.lit(0.0), "corpus_rate": F.lit(0.0)})
     mean = (total.k + 0.5) / (total.n + 1)
     spread = hosts.agg(F.sum(n * F.pow(k / n - mean, 2)).alias("s"), F.sum(n * n).alias("nn")).first()
     chance = mean * (1 - mean)
     weight = total.n - spread.nn / total.n
     between = (spread.s - (total.hosts - 1) * chance) / weight if weight > 0 else 0.0
     strength = max(1.0, chance / between - 1) if between > 0 else 1e6
-    return hosts.withColumn("rate", (k + mean * strength) / (n + strength))
+    return hosts.withColumns({"rate": (k + mean * strength) / (n + strength), "corpus_rate": F.lit(float(mean))})
 
 
-def judge(measured: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+def judge(measured: DataFrame, max_excess: float = MAX_HOST_EXCESS) -> DataFrame:
     """``measured`` with ``host_rate`` and ``kept``. Read ``measured`` from a stored table: it is
     used twice, once for the hosts and once for the documents."""
     rates = stage(host_rates(measured), "host-rates").select(
-        F.col("host").alias("rated_host"), F.col("rate").alias("host_rate"))
+        F.col("host").alias("rated_host"), F.col("rate").alias("host_rate"), (F.col("rate") > max_excess * F.col("corpus_rate")).alias("bad_host"))
     joined = measured.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left").drop("rated_host")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~(
-        F.col("hinted") & (F.col("host_rate") > max_host_rate)))
+    return joined.withColumn("kept", ~F.col("base_failed") & ~(F.col("hinted") & F.col("bad_host"))).drop("bad_host")
 
 
 def good_documents(docs: DataFrame, text: str = "text", host: str = "source",
-                   max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+                   max_excess: float = MAX_HOST_EXCESS) -> DataFrame:
     """The documents that pass, with their own columns. An empty table gives an empty table."""
-    judged = judge(stage(measure(docs, text, host), "measured-documents"), max_host_rate)
+    judged = judge(stage(measure(docs, text, host), "measured-documents"), max_excess)
     return judged.where("kept").select("row.*")

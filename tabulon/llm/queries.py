@@ -87,15 +87,16 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data: strict matches per kind, a checksum of where they stand, and
-    all spans including those that the labelers' votes add."""
+    """Every document's personal data: strict matches per kind, a checksum of where they stand, and all
+    spans including those that the labelers' votes add, secrets among them."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     count = lambda place: F.size(F.filter("base", lambda s: s["place"] == place)).cast("bigint")
     return found.select(
-        "doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)],
+        "doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.STRICT)],
         F.sha2(personal_data.describe(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         personal_data.describe(F.concat("base", "added")).alias("spans"),
-        F.size("added").cast("bigint").alias("n_added"))
+        F.size("added").cast("bigint").alias("n_added"),
+        F.size(F.filter("added", lambda s: s["place"] == personal_data.KINDS.index("secret"))).cast("bigint").alias("n_secret"))
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def test_hosts_with_a_bad_record_lose_hinted_documents(spark):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+def test_equal_hosts_lose_nothing_for_their_record(spark):
+    good, hint = (" ".join(f"word{i}{mark}" for i in range(30)) for mark in ("", " ###"))
+    docs = frame(spark, [hint if i % 4 == 0 else good for i in range(400)], [f"host{i % 400 // 100}" for i in range(400)])
+    assert quality.good_documents(docs).count() == 400
+
+
 def test_targets_are_shared_by_weight_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10, 5.0), ("b", 1000, 2.0), (None, 500, 1.0), ("c", 0, 5.0)],
                                   "source string, source_size bigint, weight double")
@@ -133,6 +139,15 @@ def test_votes_add_announced_numbers_and_keep_strict_ones(spark):
     assert [(s.start, s.end) for s in rows[50].added] == [(5, 19)]
 
 
+def test_votes_find_secrets_but_not_other_long_words(spark):
+    # Made-up tokens, none of them ever in use.
+    hexed = [f"{i * 7919 + 1:040x}".replace("0", "e", 30) for i in range(40)]
+    texts = [f'say token = "{h}" and mail user{i}@example.com' for i, h in enumerate(hexed)]
+    texts += ["Donaudampfschifffahrtsgesellschaft2 or part_number_of_the_order_12 in section aaaaaaaaaaaaaaaaaaaaaaaaaaaa1"]
+    rows = personal_data.find_personal_data(frame(spark, texts)).select(personal_data.describe(F.col("added")).alias("spans"), "doc_id").orderBy("doc_id").collect()
+    assert [r.spans for r in rows] == ["secret:13:53"] * 40 + [""]
+
+
 def test_long_chains_and_thousands_of_matches(spark):
     texts = ["a@b" + ".c" * 50_000, "a [at] b" + " [dot] c" * 20_000, "a" * 300_000 + " at", "+1 234 567 8901, " * 3_000]
     found = {r.doc_id: r for r in personal_data.candidates(frame(spark, texts)).collect()}
