@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
-from .tokens import binary, encoder, share_definition
+from .tokens import KNOWN, binary, encoder, share_definition
 
 CAPACITY = 4096
 #: Documents cut at a time.
@@ -124,7 +124,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity:
     definition = share_definition(docs, tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(definition.value)
+        # Ids that are carried along take memory, which the encoder's known words then leave free.
+        words = encoder(definition.value, KNOWN // 4 if keep_ids else KNOWN)
         for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             rows, held = [], []
             for name, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist()), strict=True):

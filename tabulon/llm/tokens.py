@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+#: Words whose ids a worker keeps, and twice as many at times. Half a million of them take about 200 MB.
 KNOWN = 400_000
 #: Texts split into words at a time, and new words given to the tokenizer at a time.
 TEXTS, NEW = 1024, 20_000
@@ -38,7 +39,8 @@ def split_words(text: str) -> list[bytes]:
 class WordEncoder:
     """Encodes texts with a lower-casing word vocabulary, for which white space only separates words."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, keep: int = KNOWN):
+        self.keep = keep
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
@@ -74,7 +76,7 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null or blank text."""
         for part in batched(texts, TEXTS):
-            if len(self.known) > KNOWN:
+            if len(self.known) > self.keep:
                 # Words that are still in use move on from the older store, the others are forgotten.
                 self.older, self.known = self.known, {}
             split = [split_words(t or "") for t in part]
@@ -84,9 +86,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str, keep: int = KNOWN) -> WordEncoder:
     """One encoder per worker process, kept between tasks."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, keep)
 
 
 def share_definition(docs: DataFrame, tokenizer_path: str):
