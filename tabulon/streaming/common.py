@@ -10,12 +10,11 @@ Two sink shapes are used, and neither deletes or rewrites earlier output:
   still yields one row per key.
 
 Progress and operator state live in the checkpoint folder, so a restarted job resumes
-where it stopped. ``job_folder`` names a lasting folder for each job and input.
+where it stopped.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from ..session import work_root
 from ..sources.sinks import qualified
 
 BATCH_COLUMN = "_batch_id"
@@ -49,11 +47,6 @@ def table_stream(spark: SparkSession, directory: str, pattern: str, schema: T.St
     return reader.parquet(directory)
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """The shared folder that keeps a job's progress on one source from run to run."""
-    return f"{work_root(spark)}/streams/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
-
-
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from ..functions.time import epoch_to_date, epoch_to_timestamp, year_of
 from ..plans import ratings_parse as rp
+from ..session import fresh_path
 from ..sources.sinks import qualified
 from ..sources.tables import MOVIE_CATALOG, RATING_LINES_SCHEMA, read_table
-from .common import append_tables, current_aggregate, job_folder, maintain_aggregate, table_stream
+from .common import append_tables, current_aggregate, maintain_aggregate, table_stream
 
 VALID_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "rated_at", "date"]
 QUARANTINE_COLUMNS = ["src_file", "line_no", "line", "reason"]
@@ -48,9 +49,9 @@ def ingest_rating_files(spark: SparkSession, source_dir: str, root: str, pattern
 
 
 def ratings_incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The ratings table after streaming the stored rating lines into it. Later runs on the same folder
-    only add what is new; ``root`` overrides where progress and tables are kept."""
-    root = root or job_folder(spark, "ratings-ingest", data_dir)
+    """The ratings table after streaming the stored rating lines into it. Runs with the same ``root``
+    continue each other and only add what is new."""
+    root = root or fresh_path(spark, "ratings-ingest")
     ingest_rating_files(spark, data_dir, root, pattern="rating_lines.parquet")
     return spark.table(qualified(INGESTED_TABLE))
 
@@ -88,9 +89,9 @@ def current_yearly_title_rating(spark: SparkSession, result_path: str) -> DataFr
 
 
 def ratings_stream_yearly(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Yearly title averages maintained from the stored rating lines read as a stream. Later runs on
-    the same folder continue; ``root`` overrides where progress and result are kept."""
-    root = root or job_folder(spark, "ratings-yearly", data_dir)
+    """Yearly title averages maintained from the stored rating lines read as a stream. Runs with the
+    same ``root`` continue each other."""
+    root = root or fresh_path(spark, "ratings-yearly")
     titles = rp.current_titles(read_table(spark, data_dir, MOVIE_CATALOG))
     maintain_yearly_title_rating(spark, data_dir, titles, f"{root}/result",
                                  f"{root}/checkpoint", pattern="rating_lines.parquet")
