@@ -424,21 +424,17 @@ def rating_feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame
     """Per delivery day of the feed: lines as delivered, re-delivered copies, distinct
     lines, valid lines and rejected lines per reason, for monitoring the feed's health.
 
-    Delivered and distinct counts come from one aggregation over (src_file, line_no)
-    groups, and the reasons from the classified distinct lines; both reduce to one row
-    per day before they are joined.
+    The feed is read once: copies are counted while they are folded into one line, which is
+    then classified. Files whose path names no day share the row without a date.
     """
-    lines = _lines(spark, data_dir)
-    per_line = lines.groupBy("src_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-    delivered = per_line.groupBy(rp.delivery_date("src_file").alias("delivery_date")).agg(
-        F.sum("_copies").alias("delivered_lines"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("redelivered_lines"),
-        F.count(F.lit(1)).alias("distinct_lines"))
-    classified = rp.classify_rating_lines(lines)
-    reasons = classified.groupBy(rp.delivery_date("src_file").alias("delivery_date")).agg(
-        F.count_if(F.col("reason").isNull()).alias("valid_lines"),
-        *[F.count_if(F.col("reason") == r).alias(f"{r}_lines") for r in rp.REASONS])
-    return delivered.join(reasons, "delivery_date", "inner")
+    lines = _lines(spark, data_dir).groupBy("src_file", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+    return (rp.classify_distinct_lines(lines, keep=("copies",))
+            .groupBy(rp.delivery_date("src_file").alias("delivery_date")).agg(
+                F.sum("copies").alias("delivered_lines"),
+                (F.sum("copies") - F.count(F.lit(1))).alias("redelivered_lines"),
+                F.count(F.lit(1)).alias("distinct_lines"),
+                F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+                *[F.count_if(F.col("reason") == r).alias(f"{r}_lines") for r in rp.REASONS]))
 
 
 # ---------------------------------------------------------------------------

@@ -169,13 +169,14 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     return classify_distinct_lines(distinct_lines(lines))
 
 
-def classify_distinct_lines(distinct: DataFrame) -> DataFrame:
-    """``classify_rating_lines`` for lines already unique per (src_file, line_no).
+def classify_distinct_lines(distinct: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``classify_rating_lines`` for lines already unique per (src_file, line_no), with the
+    columns named in ``keep``.
 
     Built as a chain of projections (body, fields, trimmed values, checks) so each line is
     split and each field trimmed and converted once.
     """
-    keys = ["src_file", "line_no", "line"]
+    keys = ["src_file", "line_no", "line", *keep]
     body = distinct.select(*keys, F.regexp_replace(F.col("line"), r"\r\z", "").alias("_body"))
     split = body.select(*keys, "_body", split_fields(F.col("_body")).alias("_fields"))
     trimmed = split.select(

@@ -247,7 +247,7 @@ r AS (SELECT CAST(regexp_extract(src_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}
 SELECT d.delivery_date, CAST(delivered_lines AS BIGINT) AS delivered_lines,
        CAST(redelivered_lines AS BIGINT) AS redelivered_lines, distinct_lines, valid_lines,
        empty_lines, field_count_lines, not_integer_lines, out_of_range_lines
-FROM d JOIN r ON d.delivery_date = r.delivery_date
+FROM d JOIN r ON d.delivery_date IS NOT DISTINCT FROM r.delivery_date
 """
 
 RATINGS_CATALOG_AS_OF_SQL = f"""
