@@ -34,27 +34,32 @@ def _line_hash(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, page_id: str = "doc_id", text: str = "text",
                       site: str = "source", max_ratio: float = MAX_RATIO,
                       min_pages: int = MIN_PAGES) -> DataFrame:
-    """``site, lines``: per site, a map from each boilerplate line's hash to the first page.
+    """``site, slots``: per site, maps from each boilerplate line's hash to the first page.
 
     A line is boilerplate when more than ``max_ratio`` of the site's distinct pages, and at
     least ``min_pages`` of them, contain it. A site has at most (lines per page / ``max_ratio``)
-    such lines, however many pages it holds.
+    such lines, however many pages it holds. Spark searches a map from end to end, so n lines are dealt
+    by their hashes into about sqrt(n) maps, of which a lookup needs one.
     """
     pages = pages.select(F.col(site).alias("site"), F.col(page_id).alias("page_id"),
                          F.col(text).alias("text")).where(F.col("text").isNotNull())
     totals = (pages.groupBy("site", F.xxhash64("text").alias("page")).agg(F.lit(1).alias("one"))
               .groupBy("site").agg(F.count("*").alias("site_pages")))
-    lines = pages.select(
+    # The text is hashed before its lines get rows of their own; in one step it would be hashed for each line.
+    hashed = pages.select(
         "site", "page_id", F.xxhash64("text").alias("page"),
-        F.explode(F.array_distinct(F.transform(
-            F.filter(F.split("text", "\n"), lambda x: _bare(x) != ""), _line_hash))).alias("line"))
+        F.array_distinct(F.transform(
+            F.filter(F.split("text", "\n"), lambda x: _bare(x) != ""), _line_hash)).alias("lines"))
+    lines = hashed.select("site", "page_id", "page", F.explode("lines").alias("line"))
     counts = (lines.groupBy("site", "line", "page").agg(F.min("page_id").alias("first"))
               .groupBy("site", "line").agg(F.count("*").alias("n"), F.min("first").alias("first"))
               .where(F.col("n") >= min_pages))
     common = (counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
               .where(F.col("n") > max_ratio * F.col("site_pages")))
-    return (common.groupBy("c.site")
-            .agg(F.map_from_entries(F.collect_list(F.struct("line", "first"))).alias("lines")))
+    per_site = common.groupBy("c.site").agg(F.collect_list(F.struct("line", "first")).alias("lines")).select(
+        "site", "lines", F.ceil(F.sqrt(F.size("lines"))).cast("int").alias("n"))
+    return per_site.select("site", F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda slot: F.map_from_entries(
+        F.filter("lines", lambda x: F.pmod(x["line"], F.col("n")) == slot))).alias("slots"))
 
 
 def drop_boilerplate(pages: DataFrame, page_id: str = "doc_id", text: str = "text",
@@ -72,10 +77,11 @@ def drop_boilerplate(pages: DataFrame, page_id: str = "doc_id", text: str = "tex
     joined = row.join(found, F.col(f"row.`{site}`").eqNullSafe(F.col("site")), "left")
 
     def stays(line: Column) -> Column:
-        first = F.try_element_at("lines", _line_hash(line))
+        slot = F.get("slots", F.pmod(_line_hash(line), F.size("slots")).cast("int"))
+        first = F.try_element_at(slot, _line_hash(line))
         return first.isNull() | first.eqNullSafe(F.col(f"row.`{page_id}`"))
 
     old = F.col(f"row.`{text}`")
-    cut = F.when(F.col("lines").isNull(), old).otherwise(
+    cut = F.when(F.col("slots").isNull(), old).otherwise(
         F.array_join(F.filter(F.split(old, "\n"), stays), "\n"))
     return joined.select(*[cut.alias(c) if c == text else F.col(f"row.`{c}`") for c in pages.columns])

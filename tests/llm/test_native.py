@@ -1,5 +1,6 @@
 """Line dedup, quality rules, mixing and personal data against plain Python on made-up rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -43,6 +44,37 @@ def test_blank_lines_of_windows_texts_stay(spark):
     assert all(got[i] == f"\r\nown line {i}\r" for i in range(1, 20))
 
 
+def without_boilerplate(pages, ratio, least):
+    """Plain Python version: ``pages`` maps ids to (site, text)."""
+    sites, totals = {}, {}
+    for i, (site, text) in sorted(pages.items()):
+        totals.setdefault(site, set()).add(text)
+        for line in {x.strip() for x in text.split("\n")} - {""}:
+            sites.setdefault((site, line), []).append((i, text))
+    spread = {key: len({text for _, text in found}) for key, found in sites.items()}
+    first = {key: found[0][0] for key, found in sites.items()
+             if spread[key] >= least and spread[key] > ratio * len(totals[key[0]])}
+    return {i: "\n".join(x for x in text.split("\n") if first.get((site, x.strip()), i) == i)
+            for i, (site, text) in pages.items()}
+
+
+def test_boilerplate_equals_brute_force(spark):
+    chosen = random.Random(4)
+    pages = {i: (chosen.choice("aab"), "\n".join(chosen.choice(["", " "]) + f"line {int(chosen.paretovariate(0.4)) % 400}"
+                                                for _ in range(chosen.randrange(1, 12)))) for i in range(300)}
+    docs = frame(spark, [text for _, text in pages.values()], [site for site, _ in pages.values()])
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, max_ratio=0.03).collect()}
+    assert got == without_boilerplate(pages, 0.03, line_dedup.MIN_PAGES)
+    assert sum(got[i] != text for i, (_, text) in pages.items()) > 100
+
+
+def test_long_pages_with_many_boilerplate_lines(spark):
+    shared = "\n".join(f"shared {i}" for i in range(30_000))
+    docs = frame(spark, [f"own {k}\n{shared}\n" + "\n".join(f"own {k} {i}" for i in range(170_000)) for k in range(6)])
+    sizes = {r.doc_id: r.n for r in line_dedup.drop_boilerplate(docs).selectExpr("doc_id", "size(split(text, '\n')) AS n").collect()}
+    assert sizes == {0: 200_001} | {k: 170_001 for k in range(1, 6)}
+
+
 def test_copies_of_a_page_are_not_boilerplate(spark):
     docs = frame(spark, ["the same page\nwith two lines"] * 50 + [f"page {i}" for i in range(50)])
     assert all("two lines" in r.text for r in line_dedup.drop_boilerplate(docs).where("doc_id < 50").collect())
