@@ -8,15 +8,21 @@ are left out before pairs are counted, and triples with a rare pair never leave
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
 
+# Functions of this module run inside Python workers; ship them by value so the workers
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Baskets in a chunk.
 CHUNK = 4096
 
@@ -62,7 +68,8 @@ def frequent_sets(baskets: DataFrame, basket: str, item: str, one_in: int = 100)
     def counted(size: int, count: Callable[[np.ndarray], Iterator[np.ndarray]]) -> DataFrame:
         def in_chunk(rows: pd.DataFrame) -> pd.DataFrame:
             sets = np.concatenate([np.empty((0, size + 1), np.int64), *count(_matrix(rows, items))])
-            return pd.DataFrame({"items": list(items[sets[:, :size]]), "count": sets[:, size]})
+            # Without a set, a plain list would become a column of numbers, which can't be turned into arrays.
+            return pd.DataFrame({"items": pd.Series(list(items[sets[:, :size]]), dtype=object), "count": sets[:, size]})
 
         counts = dealt.groupBy("chunk").applyInPandas(in_chunk, "items array<bigint>, count bigint")
         return stage(counts.groupBy("items").agg(F.sum("count").alias("count")).where(enough), "frequent-sets")

@@ -42,6 +42,11 @@ def test_no_baskets_give_no_sets(spark):
     assert total == 0 and itemsets.rules(sets).collect() == []
 
 
+def test_baskets_without_a_common_pair_give_single_items(spark):
+    total, sets = itemsets.frequent_sets(spark.createDataFrame([(b, 10 * b) for b in range(5)], "b int, i int"), "b", "i")
+    assert total == 5 and sorted((r["items"], r["count"]) for r in sets.collect()) == [([10 * b], 1) for b in range(5)]
+
+
 def test_every_similar_pair_is_found(spark):
     random.seed(9)
     common, rare = [f"c{i}" for i in range(4)], [f"r{i}" for i in range(30)]
