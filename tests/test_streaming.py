@@ -15,6 +15,7 @@ from tabulon.plans import ratings_parse as rp
 from tabulon.streaming import links as SL
 from tabulon.streaming import messages as SM
 from tabulon.streaming import ratings as SR
+from tabulon.streaming.common import ROCKSDB, STATE_STORE
 
 from .compare import rows_of_spark
 
@@ -131,6 +132,17 @@ def test_ratings_meet_messages_however_they_arrive(spark, odd):
     assert want and _sorted(spark.read.parquet(f"{root}/pairs")) == want
 
 
+def test_waiting_ratings_are_held_once(spark, odd):
+    root = tempfile.mkdtemp(prefix="links-")
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        SL.ratings_near_messages(spark, odd, root)
+        held = spark.read.format("statestore").options(operatorId=1, joinSide="left").load(f"{root}/checkpoint").count()
+    finally:
+        spark.conf.unset(STATE_STORE)
+    assert 0 < held <= spark.read.parquet(f"{odd}/rating_lines.parquet").count()
+
+
 def test_limits_of_nearness_and_lateness(spark):
     # Made-up feed: one rating at noon and messages around the limits of a day and of seven days' delay.
     noon = 1_700_000_000 - 1_700_000_000 % 86_400 + 43_200
