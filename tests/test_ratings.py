@@ -201,3 +201,19 @@ def test_everyone_is_active_in_their_first_month(spark, sf001):
     first = [r for r in rows if r.months_later == 0]
     assert all(r.active_users == r.cohort_users for r in first)
     assert sum(r.cohort_users for r in first) == R.valid_ratings(spark, sf001).select("user_id").distinct().count()
+
+
+# Jobs that read each delivered line once.
+LINE_JOBS = [
+    R.ratings_catalog_as_of,
+]
+
+
+@pytest.mark.parametrize("job", LINE_JOBS, ids=lambda job: job.__name__)
+def test_no_input_split_is_aggregated_whole(spark, odd, monkeypatch, job):
+    seen, stage = [], R.stage
+    monkeypatch.setattr(R, "stage", lambda df, kind: seen.append(df) or stage(df, kind))
+    seen.append(job(spark, odd))
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[:plan.index("FileScan parquet [src_file")].rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in above_scan
