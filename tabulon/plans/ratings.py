@@ -427,7 +427,7 @@ def rating_feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame
     The feed is read once: copies are counted while they are folded into one line, which is
     then classified. Files whose path names no day share the row without a date.
     """
-    lines = _lines(spark, data_dir).groupBy("src_file", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+    lines = rp.dealt_lines(_lines(spark, data_dir)).groupBy("src_file", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
     return (rp.classify_distinct_lines(lines, keep=("copies",))
             .groupBy(rp.delivery_date("src_file").alias("delivery_date")).agg(
                 F.sum("copies").alias("delivered_lines"),

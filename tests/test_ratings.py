@@ -206,6 +206,7 @@ def test_everyone_is_active_in_their_first_month(spark, sf001):
 # Jobs that read each delivered line once.
 LINE_JOBS = [
     R.ratings_catalog_as_of,
+    R.rating_feed_delivery_report,
 ]
 
 
