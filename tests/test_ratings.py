@@ -207,6 +207,7 @@ def test_everyone_is_active_in_their_first_month(spark, sf001):
 LINE_JOBS = [
     R.ratings_catalog_as_of,
     R.rating_feed_delivery_report,
+    R.approx_movie_median,
 ]
 
 
