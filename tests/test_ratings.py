@@ -208,6 +208,7 @@ LINE_JOBS = [
     R.ratings_catalog_as_of,
     R.rating_feed_delivery_report,
     R.approx_movie_median,
+    R.approx_movie_users,
 ]
 
 
