@@ -209,6 +209,7 @@ LINE_JOBS = [
     R.rating_feed_delivery_report,
     R.approx_movie_median,
     R.approx_movie_users,
+    R.earliest_ratings,
 ]
 
 
