@@ -210,6 +210,7 @@ LINE_JOBS = [
     R.approx_movie_median,
     R.approx_movie_users,
     R.earliest_ratings,
+    R.ratings_load,
 ]
 
 
