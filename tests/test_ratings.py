@@ -211,6 +211,7 @@ LINE_JOBS = [
     R.approx_movie_users,
     R.earliest_ratings,
     R.ratings_load,
+    R.ratings_quarantine,
 ]
 
 
