@@ -212,6 +212,7 @@ LINE_JOBS = [
     R.earliest_ratings,
     R.ratings_load,
     R.ratings_quarantine,
+    R.ratings_time_split,
 ]
 
 
