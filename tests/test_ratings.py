@@ -213,6 +213,7 @@ LINE_JOBS = [
     R.ratings_load,
     R.ratings_quarantine,
     R.ratings_time_split,
+    R.ratings_validate,
 ]
 
 
