@@ -214,6 +214,7 @@ LINE_JOBS = [
     R.ratings_quarantine,
     R.ratings_time_split,
     R.ratings_validate,
+    R.user_cohort_retention,
 ]
 
 
