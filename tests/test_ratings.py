@@ -215,6 +215,7 @@ LINE_JOBS = [
     R.ratings_time_split,
     R.ratings_validate,
     R.user_cohort_retention,
+    R.daily_rating_counts,
 ]
 
 
