@@ -216,6 +216,7 @@ LINE_JOBS = [
     R.ratings_validate,
     R.user_cohort_retention,
     R.daily_rating_counts,
+    R.late_rating_lines,
 ]
 
 
