@@ -1,8 +1,10 @@
 """Pairs of word sets that have most of their words in common, without comparing all pairs.
 
-Two sets that share enough words must share one among the rarest words of both: that many of a set's
-words, rarest first, form its prefix. Only sets that meet in a prefix word are compared, and
-frequent words hardly ever stand in one. Equal sets are compared once, however many rows hold them.
+Two sets that share enough words must share some among the rarest words of both: that many of a set's
+words, rarest first, form its prefix. Only sets that meet in a prefix are compared. Short sets such as titles draw on
+few words, so each of these is in many sets; short sets must have three words of their prefixes in common. In long
+sets one word is enough, as they would have too many triples. Equal sets are compared once, however many rows
+hold them.
 """
 
 from __future__ import annotations
@@ -13,11 +15,23 @@ from pyspark.sql import functions as F
 from ..session import stage
 
 
+#: Sets of up to so many words count as short.
+SHORT = 30
+
+
 def distinct_words(text: Column) -> Column:
     """The words of a text in lower case, each once. A word is a run of letters and decimal digits."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{Nd}]+)"), F.lit(1)))
 
 
+def _triples(words: Column) -> Column:
+    """All choices of three words, each in alphabetical order."""
+    rest = lambda ws, i: F.slice(ws, i + 2, F.size(ws))
+    pairs = lambda ws: F.flatten(F.transform(ws, lambda v, j: F.transform(rest(ws, j), lambda w: F.array(v, w))))
+    ordered = F.array_sort(words)
+    return F.flatten(F.transform(ordered, lambda u, i: F.transform(pairs(rest(ordered, i)), lambda vw: F.concat(F.array(u), vw))))
+
+
 def similar_sets(rows: DataFrame, row_id: str, words: str, shared: int = 7, of: int = 10) -> DataFrame:
     """``a, b, similarity``: every pair of rows, a < b, whose sets have at least ``shared`` in ``of`` of their
     words in common (words in both sets to words in either).
@@ -30,16 +44,21 @@ def similar_sets(rows: DataFrame, row_id: str, words: str, shared: int = 7, of:
     rarity = stage(sets.select(F.explode("words").alias("word")).groupBy("word").count(), "word-counts")
     ranked = (sets.select("set", F.explode("words").alias("word")).join(rarity, "word")
               .groupBy("set").agg(F.array_sort(F.collect_list(F.struct("count", "word")))["word"].alias("words")))
-    # Similar sets share at least ceil(size * shared / of) words, so one of these comes first in both.
+    # Similar sets share at least ceil(size * shared / of) words, so one of these comes first in both, and likewise three.
     size = F.size("words")
-    length = size - F.ceil(size * shared / F.lit(of)).cast("int") + 1
-    prefixes = stage(ranked.select("set", "words", F.explode(F.slice("words", F.lit(1), length)).alias("word")), "word-prefixes")
-    a, b = (prefixes.select("word", F.col("set").alias(side), F.col("words").alias(f"{side}_words")) for side in "ab")
+    least = F.ceil(size * shared / F.lit(of)).cast("int")
+    first = lambda n: F.slice("words", F.lit(1), F.least(size, size - least + n))
+    # Both kinds of keys go to sets that may be similar to a short as well as to a long one.
+    single = F.when((size > SHORT) | (least < 3), F.transform(first(1), lambda w: F.array(w))).otherwise(F.array())
+    triples = F.when((size * shared <= (SHORT + 1) * of) & (size >= 3), _triples(first(3))).otherwise(F.array())
+    prefixes = stage(ranked.select("set", "words", F.explode(F.concat(single, triples)).alias("key"))
+                     .withColumn("key", F.xxhash64("key")), "word-prefixes")
+    a, b = (prefixes.select("key", F.col("set").alias(side), F.col("words").alias(f"{side}_words")) for side in "ab")
     common = F.size(F.array_intersect("a_words", "b_words"))
     either = F.size("a_words") + F.size("b_words") - common
     likely = (F.col("a") < F.col("b")) & (F.least(F.size("a_words"), F.size("b_words")) * of
                                           >= F.greatest(F.size("a_words"), F.size("b_words")) * shared)
-    near = (a.join(b, "word").where(likely).select("a", "b", common.alias("common"), either.alias("either"))
+    near = (a.join(b, "key").where(likely).select("a", "b", common.alias("common"), either.alias("either"))
             .where(F.col("common") * of >= F.col("either") * shared).distinct()
             .select("a", "b", (F.col("common") / F.col("either")).alias("similarity")))
     linked = near.union(sets.select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("similarity")))

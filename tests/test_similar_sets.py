@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tabulon.operators import itemsets
+from tabulon.operators import itemsets, set_join
 from tabulon.operators.set_join import distinct_words, similar_sets
 from tabulon.plans import similarity as SIM
 from tabulon.plans import similarity_sql as S
@@ -58,3 +58,19 @@ def test_every_similar_pair_is_found(spark):
     want = {(a, b): len(words[a] & words[b]) / len(words[a] | words[b]) for a, b in combinations(range(len(texts)), 2)
             if words[a] and 10 * len(words[a] & words[b]) >= 7 * len(words[a] | words[b])}
     assert len(found) == len(want) and {(r.a, r.b): r.similarity for r in found} == pytest.approx(want)
+
+
+def test_short_sets_that_share_one_frequent_word_are_not_compared(spark, monkeypatch):
+    staged, stage = {}, set_join.stage
+    monkeypatch.setattr(set_join, "stage", lambda df, kind: staged.setdefault(kind, stage(df, kind)))
+    titles = [(i, [f"a{i % 7}", f"b{i // 7 % 7}", f"c{i // 49}"]) for i in range(343)]
+    assert set_join.similar_sets(spark.createDataFrame(titles, "id int, words array<string>"), "id", "words").count() == 0
+    keys = staged["word-prefixes"]
+    assert keys.groupBy(keys.columns[-1]).count().agg({"count": "max"}).first()[0] == 1
+
+
+def test_sets_on_both_sides_of_the_short_size_are_found(spark):
+    words = [f"w{i:02d}" for i in range(60)]
+    sets = list(enumerate([words[:n] for n in range(1, 61)], 1))
+    found = {(r.a, r.b) for r in similar_sets(spark.createDataFrame(sets, "id int, words array<string>"), "id", "words").collect()}
+    assert found == {(a, b) for b in range(1, 61) for a in range(1, b) if 10 * a >= 7 * b}
