@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import year_of
-from ..operators.change_points import PENALTY, cheapest_cut
+from ..operators.change_points import PENALTY, cheapest_cuts
 from ..operators.relational import first_rows, join_using
 from ..operators.temporal import join_in_force
 from ..operators.two_sided import fit_offsets
@@ -498,7 +498,7 @@ def rating_volume_breaks(spark: SparkSession, data_dir: str, penalty: float = PE
 
     @F.pandas_udf("array<struct<first: int, after: int, ratings: bigint>>")
     def cut(days: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([cheapest_cut(np.asarray(d), np.asarray(n), length, penalty) for d, n in zip(days, counts, strict=True)])
+        return pd.Series(cheapest_cuts([(np.asarray(d), np.asarray(n)) for d, n in zip(days, counts, strict=True)], length, penalty))
 
     runs = movies.select("movie_id", F.inline(cut("days.day", "days.n")))
     start = F.lit(first).cast("date")

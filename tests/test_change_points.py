@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tabulon.operators.change_points import cheapest_cut
+from tabulon.operators.change_points import cheapest_cut, cheapest_cuts
 from tabulon.plans import ratings as R
 
 
@@ -64,3 +64,10 @@ def test_runs_cover_the_period(spark, request, data):
         for r in found:
             assert r.ratings == sum(n for d, n in counts[movie].items() if r.start_date <= d <= r.end_date)
             assert r.per_day == pytest.approx(r.ratings / ((r.end_date - r.start_date).days + 1))
+
+
+def test_series_cut_together_are_cut_as_alone():
+    rng = np.random.default_rng(4)
+    series = [rng.poisson(rng.choice([0.1, 1, 5], 3).repeat(20)) for _ in range(150)]
+    counted = [(np.flatnonzero(s), s[s > 0]) for s in series]
+    assert cheapest_cuts(counted, 60, 2.0) == [cheapest_cut(*c, 60, 2.0) for c in counted]
