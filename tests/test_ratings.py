@@ -1,4 +1,6 @@
 import datetime as dt
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,3 +230,19 @@ def test_no_input_split_is_aggregated_whole(spark, odd, monkeypatch, job):
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     above_scan = plan[:plan.index("FileScan parquet [src_file")].rsplit("Exchange", 1)[1]
     assert "Aggregate" not in above_scan
+
+
+# Jobs whose tasks hold no more lines in a larger feed.
+DEALT_JOBS = [
+    R.approx_movie_median,
+]
+
+
+@pytest.mark.parametrize("job", DEALT_JOBS, ids=lambda job: job.__name__)
+def test_a_larger_feed_gives_more_tasks(spark, odd, monkeypatch, job):
+    lines = spark.read.parquet(f"{odd}/rating_lines.parquet").count()
+    monkeypatch.setattr(rp.dealt_lines, "__defaults__", (math.ceil(lines / 3),))
+    seen, stage = [], R.stage
+    monkeypatch.setattr(R, "stage", lambda df, kind: seen.append(df) or stage(df, kind))
+    seen.append(job(spark, odd))
+    assert re.search(r"hashpartitioning\(src_file#\d+, line_no#\d+L, 3\), REPARTITION_BY_NUM", seen[0]._jdf.queryExecution().executedPlan().toString())
