@@ -236,6 +236,7 @@ def test_no_input_split_is_aggregated_whole(spark, odd, monkeypatch, job):
 DEALT_JOBS = [
     R.approx_movie_median,
     R.approx_movie_users,
+    R.earliest_ratings,
 ]
 
 
