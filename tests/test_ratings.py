@@ -237,6 +237,7 @@ DEALT_JOBS = [
     R.approx_movie_median,
     R.approx_movie_users,
     R.earliest_ratings,
+    R.ratings_load,
 ]
 
 
