@@ -240,6 +240,7 @@ DEALT_JOBS = [
     R.ratings_load,
     R.ratings_quarantine,
     R.ratings_time_split,
+    R.ratings_validate,
 ]
 
 
