@@ -255,3 +255,10 @@ def test_a_larger_feed_gives_more_tasks(spark, odd, monkeypatch, job):
     monkeypatch.setattr(R, "stage", lambda df, kind: seen.append(df) or stage(df, kind))
     seen.append(job(spark, odd))
     assert re.search(r"hashpartitioning\(src_file#\d+, line_no#\d+L, 3\), REPARTITION_BY_NUM", seen[0]._jdf.queryExecution().executedPlan().toString())
+
+
+def test_partitions_grow_before_tasks_would_keep_their_whole_input(spark):
+    def parts(n):
+        lines = spark.range(n).select(F.lit("f").alias("src_file"), F.col("id").alias("line_no"), F.lit("1").alias("line"))
+        return rp.dealt_lines(lines, at_once=1).rdd.getNumPartitions()
+    assert [parts(n) for n in (50, 450, 1000)] == [50, 200, 250]
