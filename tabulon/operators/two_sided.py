@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from ..session import stage
 
 
+def _apart(values: DataFrame) -> DataFrame:
+    """``values`` to join in parts. A broadcast would pass the values of all nodes through the driver, several times a round."""
+    return values.hint("shuffle_hash")
+
+
 def _sums(links: DataFrame, of: str, values: DataFrame, value: str, by: str) -> DataFrame:
     """``by, s``: per ``by`` the sum of what ``values`` has for the neighbours of kind ``of``."""
-    return links.join(values.select(of, F.col(value).alias("_v")), of).groupBy(by).agg(F.sum("_v").alias("s"))
+    return links.join(_apart(values.select(of, F.col(value).alias("_v"))), of).groupBy(by).agg(F.sum("_v").alias("s"))
 
 
 def solve(links: DataFrame, of_u: DataFrame, of_m: DataFrame, penalty: float, coupling: float,
@@ -39,21 +44,21 @@ def solve(links: DataFrame, of_u: DataFrame, of_m: DataFrame, penalty: float, co
     # What is left of f once every u has its best value for b = 0.
     best = of_u.select("u", (F.col("f") / (F.col("n") + penalty)).alias("part"))
     scaled = F.col("r") / (F.col("n") + penalty)
-    state = stage(of_m.join(_sums(links, "u", best, "part", "m"), "m").select(
+    state = stage(_apart(of_m).join(_sums(links, "u", best, "part", "m"), "m").select(
         "m", "n", F.lit(0.0).alias("value"), (F.col("f") - coupling * F.col("s")).alias("r")).withColumn("p", scaled), "network-state")
     remainder, step = state.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * scaled)).first()
     least = 0.0
     while remainder and not close(math.sqrt(remainder), least):
-        through = _sums(links, "m", state, "p", "u").join(of_u.select("u", "n"), "u").select(
+        through = _sums(links, "m", state, "p", "u").join(_apart(of_u.select("u", "n")), "u").select(
             "u", (F.col("s") / (F.col("n") + penalty)).alias("part"))
         q = (F.col("n") + penalty) * F.col("p") - coupling ** 2 * F.col("s")
-        applied = stage(state.join(_sums(links, "u", through, "part", "m"), "m").withColumn("q", q).drop("s"), "network-step")
+        applied = stage(_apart(state).join(_sums(links, "u", through, "part", "m"), "m").withColumn("q", q).drop("s"), "network-step")
         length = step / applied.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         moved = applied.withColumns({"value": F.col("value") + length * F.col("p"), "r": F.col("r") - length * F.col("q")})
         remainder, after, least = moved.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * scaled), F.min("value")).first()
         state = stage(moved.withColumn("p", scaled + after / step * F.col("p")).drop("q"), "network-state")
         step = after
-    found = of_u.join(_sums(links, "m", state, "value", "u"), "u").select("u", own("f", "s").alias("value"))
+    found = _apart(of_u).join(_sums(links, "m", state, "value", "u"), "u").select("u", own("f", "s").alias("value"))
     return found, state.select("m", "value")
 
 
@@ -73,7 +78,7 @@ def fit_offsets(rows: DataFrame, u: str, m: str, value: str, penalty: float = 5.
     of_m = stage(rows.groupBy("m").agg(F.count("*").alias("n"), F.avg("v").alias("average"), beyond), "offset-right")
     _, offsets = solve(rows.select("u", "m"), of_u, of_m.drop("average"), penalty, 1.0,
                        lambda remainder, _: remainder <= error * penalty)
-    return mean, of_m.join(offsets, "m").select(F.col("m").alias(m), F.col("n").alias("rows"), "average", F.col("value").alias("offset"))
+    return mean, _apart(of_m).join(offsets, "m").select(F.col("m").alias(m), F.col("n").alias("rows"), "average", F.col("value").alias("offset"))
 
 
 def network_rank(links: DataFrame, u: str, m: str, damping: float = 0.85, error: float = 1e-4) -> tuple[DataFrame, DataFrame]:

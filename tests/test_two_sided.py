@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tabulon.operators import two_sided
 from tabulon.operators.two_sided import fit_offsets, network_rank
 from tabulon.plans import messages as M
 from tabulon.plans import ratings as R
@@ -74,3 +76,12 @@ def test_ranks_of_odd_networks(spark):
         got = {(0, r.a): r.score for r in left.collect()} | {(1, r.b): r.score for r in right.collect()}
         assert got == pytest.approx({k: v[1] for k, v in want.items()}, rel=2e-4)
     assert all(side.collect() == [] for side in network_rank(frame([]), "a", "b"))
+
+
+@pytest.mark.parametrize("of, by", ["um", "mu"])
+def test_values_are_not_broadcast(spark, of, by):
+    links = spark.range(100).select((F.col("id") % 20).alias("u"), F.col("id").alias("m"))
+    values = links.select(of).distinct().withColumn("v", F.lit(1.0))
+    sums = two_sided._sums(links, of, values, "v", by)
+    assert sums.agg(F.sum("s")).first()[0] == 100
+    assert "Broadcast" not in sums._jdf.queryExecution().executedPlan().toString()
