@@ -262,3 +262,21 @@ def test_partitions_grow_before_tasks_would_keep_their_whole_input(spark):
         lines = spark.range(n).select(F.lit("f").alias("src_file"), F.col("id").alias("line_no"), F.lit("1").alias("line"))
         return rp.dealt_lines(lines, at_once=1).rdd.getNumPartitions()
     assert [parts(n) for n in (50, 450, 1000)] == [50, 200, 250]
+
+
+@pytest.mark.parametrize("job, exchanges", [(R.ratings_load, ["rangepartitioning"])],
+                         ids=["ratings_load"])
+def test_many_ratings_are_sorted_and_joined_in_more_partitions(spark, odd, monkeypatch, job, exchanges):
+    expected = sorted(job(spark, odd).collect(), key=str)
+    monkeypatch.setattr(rp.more_partitions, "__defaults__", (1,))
+    monkeypatch.setattr(rp, "more_partitions", lambda session, rows, parts=rp.more_partitions: parts(session, rows) and 13)
+    result = job(spark, odd)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    for kind in exchanges:
+        assert re.search(kind + r"\(.*, 13\)", plan)
+    assert "rangepartitioning" not in plan or len(re.findall("rangepartitioning", plan)) == 1
+    rows = result.collect()
+    assert sorted(rows, key=str) == expected
+    if job is R.ratings_load:
+        dates = [str(r.date or "") for r in rows]
+        assert dates == sorted(dates)
