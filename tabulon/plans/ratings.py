@@ -334,8 +334,11 @@ def split_by_time(ratings: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     src_file, line_no) are ``test``, the rest ``train``.
 
     Counts per user and day tell on which day a user's test ratings begin, so only that day's
-    ratings are ranked, however many the user has. ``ratings`` is read three times.
+    ratings are ranked, however many the user has. ``ratings`` is read several times. Many of them are joined
+    in more partitions, so that a task gets no more rows.
     """
+    parts = rp.more_partitions(ratings.sparkSession, ratings.count())
+    dealt = lambda rows, *by: rows.repartition(parts, *by) if parts else rows
     order = ["rated_at", "src_file", "line_no", "movie_id", "rating"]
     day = F.to_date("rated_at")
     user = Window.partitionBy("user_id")
@@ -344,11 +347,11 @@ def split_by_time(ratings: DataFrame, test_fraction: float = 0.2) -> DataFrame:
             .withColumn("train", F.floor(F.sum("n").over(user) * F.lit(1.0 - test_fraction)))
             .where((F.col("until") > F.col("train")) & (F.col("until") - F.col("n") <= F.col("train")))
             .select("user_id", "day", (F.col("train") - F.col("until") + F.col("n") + 1).alias("place")))
-    first = (ratings.withColumn("day", day).join(days, ["user_id", "day"])
+    first = (dealt(ratings.withColumn("day", day), "user_id", "day").join(days, ["user_id", "day"])
              .withColumn("rank", F.row_number().over(user.orderBy(*order)))
              .where("rank = place").select("user_id", F.struct(*order).alias("first_test")))
     is_test = F.struct(*order) >= F.col("first_test")
-    return (ratings.join(first, "user_id", "left")
+    return (dealt(ratings, "user_id").join(first, "user_id", "left")
             .withColumn("split", F.when(is_test, "test").otherwise("train")).drop("first_test"))
 
 

@@ -264,8 +264,8 @@ def test_partitions_grow_before_tasks_would_keep_their_whole_input(spark):
     assert [parts(n) for n in (50, 450, 1000)] == [50, 200, 250]
 
 
-@pytest.mark.parametrize("job, exchanges", [(R.ratings_load, ["rangepartitioning"])],
-                         ids=["ratings_load"])
+@pytest.mark.parametrize("job, exchanges", [(R.ratings_load, ["rangepartitioning"]), (R.ratings_time_split, ["hashpartitioning"])],
+                         ids=["ratings_load", "ratings_time_split"])
 def test_many_ratings_are_sorted_and_joined_in_more_partitions(spark, odd, monkeypatch, job, exchanges):
     expected = sorted(job(spark, odd).collect(), key=str)
     monkeypatch.setattr(rp.more_partitions, "__defaults__", (1,))
