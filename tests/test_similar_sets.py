@@ -74,3 +74,27 @@ def test_sets_on_both_sides_of_the_short_size_are_found(spark):
     sets = list(enumerate([words[:n] for n in range(1, 61)], 1))
     found = {(r.a, r.b) for r in similar_sets(spark.createDataFrame(sets, "id int, words array<string>"), "id", "words").collect()}
     assert found == {(a, b) for b in range(1, 61) for a in range(1, b) if 10 * a >= 7 * b}
+
+
+def test_titles_that_share_all_but_one_word_are_not_compared(spark, monkeypatch):
+    staged, stage = {}, set_join.stage
+    monkeypatch.setattr(set_join, "stage", lambda df, kind: staged.setdefault(kind, stage(df, kind)))
+    titles = [(i, sorted([f"a{i % 7}", f"b{i // 7 % 7}", f"c{i // 49}", "the", "tide"])) for i in range(343)]
+    assert set_join.similar_sets(spark.createDataFrame(titles, "id int, words array<string>"), "id", "words").count() == 0
+    keys = staged["word-prefixes"]
+    left, right = (keys.where(keys.sides.contains(side)).select("key", "set") for side in "ab")
+    assert left.count() == 343 and left.join(right, "key").count() == 0
+
+
+@pytest.mark.parametrize("shared, of", [(1, 2), (7, 10), (9, 10), (1, 1)])
+def test_sets_of_all_sizes_are_found_at_any_ratio(spark, shared, of):
+    random.seed(shared * of)
+    words = [f"w{i:02d}" for i in range(24)]
+    sets = [set(random.sample(words[:size + 2], size)) for size in range(1, 23) for _ in range(6)]
+    # Ids fall as sets grow, so the smaller set often has the larger id. The last rows hold no words.
+    rows = [(len(sets) - i, sorted(s)) for i, s in enumerate(sets)] + [(None, ["w00"]), (900, []), (901, None)]
+    found = set_join.similar_sets(spark.createDataFrame(rows, "id int, words array<string>"), "id", "words", shared, of).collect()
+    by_id = {len(sets) - i: s for i, s in enumerate(sets)}
+    want = {(a, b): len(by_id[a] & by_id[b]) / len(by_id[a] | by_id[b]) for a, b in combinations(sorted(by_id), 2)
+            if of * len(by_id[a] & by_id[b]) >= shared * len(by_id[a] | by_id[b])}
+    assert len(found) == len(want) and {(r.a, r.b): r.similarity for r in found} == pytest.approx(want)
