ratings_stream_yearly: sum ratings per movie before they meet titles

Symptom: The stream shuffled far more than it read: every rating line as text to drop copies, then every rating once more to find its title.
Evidence: Over 5.2 million lines these two shuffles wrote 148 and 42 MB of 199 MB.
Fix: Lines are typed first, so only movie, rating and year travel with a line's identity. Ratings are summed per year and movie in the stream's state, and each batch joins only these sums to the titles. A run that continues an earlier one now follows movies to their new titles. Checkpoints of earlier versions can't be continued, as the state has other keys: start those with a new root.
Effect: at 1 GB of input CPU 1392 -> 1345 s, shuffle 2.53 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 101 -> 171 MB; at 6 GB of input CPU 7131 -> 7083 s, shuffle 13.47 -> 8.11 GB, spill 0.19 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 672 -> 168 MB; with hot keys, at 1 GB of input CPU 1468 -> 1421 s, shuffle 2.53 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 101 -> 171 MB.

@@ -99,11 +99,12 @@ def append_tables(records: DataFrame, root: str, tables: dict[str, Callable[[Dat
         spark.sql(f"CREATE TABLE {qualified(name)} USING parquet LOCATION '{root}/{name}'")
 
 
-def maintain_aggregate(aggregated: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
+def maintain_aggregate(aggregated: DataFrame, path: str, checkpoint: str, mode: str = "update",
+                       result: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Keep the changed rows of a streaming aggregation at ``path``, tagged by batch; in ``complete``
-    mode every batch leaves the full result there."""
+    mode every batch leaves the full result there. ``result`` makes the stored rows from those of a batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
+        result(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
             .write.mode("append").parquet(path)
 
     run_available(aggregated.sparkSession, aggregated.writeStream.outputMode(mode).foreachBatch(write)
@@ -111,10 +112,13 @@ def maintain_aggregate(aggregated: DataFrame, path: str, checkpoint: str, mode:
 
 
 def current_aggregate(spark: SparkSession, path: str, keys: Sequence[str],
-                      schema: T.StructType) -> DataFrame:
-    """The newest row per key of a maintained aggregation (empty before any batch)."""
+                      schema: T.StructType, complete: bool = False) -> DataFrame:
+    """The newest row per key of a maintained aggregation (empty before any batch). With ``complete``,
+    every batch left the full result, so only the newest one counts."""
     stored = read_files(spark, path, T.StructType(
         list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]))
+    if complete:
+        stored = stored.where(F.col(BATCH_COLUMN) == stored.agg(F.max(BATCH_COLUMN)).scalar())
     values = [c for c in schema.names if c not in keys]
     newest = F.max_by(F.struct(*values), BATCH_COLUMN)
     return (stored.groupBy(*keys).agg(newest.alias("_v"))

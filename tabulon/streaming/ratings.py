@@ -68,21 +68,23 @@ def maintain_yearly_title_rating(spark: SparkSession, source_dir: str, titles: D
                                  files_per_batch: int | None = None) -> None:
     """Keep the yearly title sums of all lines seen so far at ``result_path``.
 
-    Lines are de-duplicated in state, typed leniently, joined to the static title table
-    and summed per (year, title); each batch leaves the full updated result.
+    Lines are typed leniently, de-duplicated in state and summed per (year, movie). Each batch joins these sums
+    to the title table and leaves the full updated result, so ratings themselves never meet the titles.
     """
-    lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch)
-    unseen = lines.dropDuplicates(rp.LINE_KEYS).where(rp.not_blank())
-    typed = rp.apply_ratings_schema(rp.split_positional(unseen))
-    joined = typed.join(titles, "movie_id", "inner")
-    sums = joined.groupBy(year_of("date").alias("year"), "movie_title").agg(
+    lines = table_stream(spark, source_dir, pattern, RATING_LINES_SCHEMA, files_per_batch).where(rp.not_blank())
+    keys = tuple(rp.LINE_KEYS)
+    typed = rp.apply_ratings_schema(rp.split_positional(lines, keep=keys), keys)
+    unseen = typed.select(*keys, "movie_id", "rating", year_of("date").alias("year")).dropDuplicates(rp.LINE_KEYS)
+    sums = unseen.groupBy("year", "movie_id").agg(
         F.count("rating").alias("_n"), F.sum("rating").cast("long").alias("_sum"))
-    maintain_aggregate(sums, result_path, checkpoint, mode="complete")
+    by_title = lambda movies: movies.join(titles, "movie_id").groupBy("year", "movie_title").agg(
+        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    maintain_aggregate(sums, result_path, checkpoint, "complete", by_title)
 
 
 def current_yearly_title_rating(spark: SparkSession, result_path: str) -> DataFrame:
     """``year, movie_title, average_rating`` as maintained at ``result_path``."""
-    sums = current_aggregate(spark, result_path, ["year", "movie_title"], YEARLY_SUMS_SCHEMA)
+    sums = current_aggregate(spark, result_path, ["year", "movie_title"], YEARLY_SUMS_SCHEMA, complete=True)
     return sums.select("year", "movie_title",
                        F.try_divide(F.col("_sum").cast("double"), F.col("_n"))
                        .alias("average_rating"))

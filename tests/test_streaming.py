@@ -197,6 +197,34 @@ def test_stream_yearly_query(spark, odd):
     assert _sorted(got) == _sorted(expected)
 
 
+def test_ratings_are_summed_before_they_meet_titles(spark, odd, monkeypatch):
+    streams = []
+    monkeypatch.setattr(SR, "maintain_aggregate", lambda sums, *_: streams.append(sums))
+    SR.maintain_yearly_title_rating(spark, odd, R.movies_load(spark, odd), "unused", "unused", pattern="rating_lines.parquet")
+    plan = streams[0]._jdf.queryExecution().analyzed().toString()
+    assert "Join" not in plan
+    # Only typed columns reach the state that tells copies of a line apart.
+    below = plan[plan.index("Deduplicate"):].splitlines()[1]
+    assert "Project [src_file#" in below and " movie_id#" in below and " line#" not in below
+
+
+def test_yearly_ratings_follow_a_movie_to_its_new_title(spark, tmp_path):
+    # Made-up feed: odd lines, a copy of a line, a movie without a title and two movies that get one title.
+    feeds = {"first": [(1, "1\t1\t5\t1700000000"), (1, "1\t1\t5\t1700000000"), (2, " \r"), (3, "2\t2\tx\t1700000000"),
+                       (4, "2\t2\t1\t"), (5, "3\t\t4\t1700000000"), (6, "3\t9\t4\t1700000000"), (7, "3\t3\t4\t1700000000")],
+             "second": [(1, "4\t2\t2\t1700000000"), (2, "5")]}
+    titles = {"first": [(1, "Old"), (2, "Two"), (3, None)], "second": [(1, "Two"), (2, "Two")]}
+    seen = []
+    for name, lines in feeds.items():
+        seen += [(f"{name}.tsv", n, line) for n, line in lines]
+        rows = spark.createDataFrame(seen, "src_file string, line_no long, line string")
+        rows.where(F.col("src_file") == f"{name}.tsv").coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        movies = spark.createDataFrame(titles[name], "movie_id int, movie_title string")
+        SR.maintain_yearly_title_rating(spark, f"{tmp_path}/lines", movies, f"{tmp_path}/result", f"{tmp_path}/checkpoint")
+        got = _sorted(SR.current_yearly_title_rating(spark, f"{tmp_path}/result"))
+        assert got and got == _sorted(R.yearly_title_average(rp.parse_rating_lines(rows), movies))
+
+
 def _batch_counts(spark, data_dir, hourly):
     msgs = M.messages_dedup(spark, data_dir).select(
         F.from_json("value", "user bigint, ips array<string>, ts bigint").alias("m"))
