@@ -221,12 +221,11 @@ def late_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_movie_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each movie and how often they rated it.
 
-    Latest means greatest rated_at, then src_file, then line_no; ``max_by`` keeps one
-    candidate per group in the partial aggregation, so repeat raters cost nothing extra.
+    Latest means greatest rated_at, then src_file, then line_no. The rating comes last in the order, so one struct
+    holds both, and ``max`` keeps one candidate per group in the partial aggregation: repeat raters cost nothing extra.
     """
     valid = valid_ratings(spark, data_dir)
-    order_key = F.struct("rated_at", "src_file", "line_no")
-    latest = F.max_by(F.struct("rating", "rated_at"), order_key)
+    latest = F.max(F.struct("rated_at", "src_file", "line_no", "rating"))
     return valid.groupBy("user_id", "movie_id").agg(
         latest.alias("_latest"), F.count(F.lit(1)).alias("rating_count")
     ).select("user_id", "movie_id", "_latest.rating", "_latest.rated_at", "rating_count")

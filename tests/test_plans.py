@@ -70,3 +70,8 @@ def test_date_sort_range_partitions_on_a_tie_breaker(spark, sf001):
     plan = _plan(R.ratings_load(spark, sf001))
     assert "rangepartitioning(date" in plan
     assert "_spread" in plan[plan.find("rangepartitioning"):]
+
+
+def test_latest_ratings_are_shuffled_with_one_order_each(spark, sf001):
+    plan = _plan(R.user_movie_latest(spark, sf001))
+    assert "partial_max(struct(rated_at" in plan and "max_by" not in plan

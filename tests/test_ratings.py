@@ -280,3 +280,13 @@ def test_many_ratings_are_sorted_and_joined_in_more_partitions(spark, odd, monke
     if job is R.ratings_load:
         dates = [str(r.date or "") for r in rows]
         assert dates == sorted(dates)
+
+
+def test_latest_rating_among_equal_times(spark, tmp_path):
+    # Made-up feed: at equal times the later file counts, then the later line, however high the ratings are.
+    lines = [("a.tsv", 10, "1\t1\t5\t1700000000"), ("b.tsv", 9, "1\t1\t4\t1700000000"), ("b.tsv", 10, "1\t1\t2\t1700000000"),
+             ("b.tsv", 10, "1\t1\t2\t1700000000"), ("c.tsv", 1, "1\t1\t3\t1699999999"), ("c.tsv", 2, "1\t1\tx\t1700000001"),
+             ("c.tsv", 3, "1\t2\t1\t0"), ("c.tsv", 4, ""), ("c.tsv", 5, "\t1\t5\t1700000000")]
+    spark.createDataFrame(lines, "src_file string, line_no long, line string").write.parquet(f"{tmp_path}/rating_lines.parquet")
+    got = {(r.user_id, r.movie_id): (r.rating, r.rating_count) for r in R.user_movie_latest(spark, str(tmp_path)).collect()}
+    assert got == {(1, 1): (2, 4), (1, 2): (1, 1)}
